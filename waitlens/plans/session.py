@@ -6,12 +6,14 @@ broadcast conversion only when a side is measured small), ANSI mode, and a
 UTC session so zone-less timestamps never shift.
 
 Iterative jobs and stored reports write to the shared folder named by
-``spark.checkpoint.dir``; nothing is written to a machine-local folder.
+``spark.checkpoint.dir``; only a single-machine session without that setting
+falls back to a fresh local folder.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,14 +38,20 @@ def apply_scale_conf(builder: SparkSession.Builder) -> SparkSession.Builder:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; an error when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    A single-machine session (``local`` master) without the setting gets a
+    fresh folder of its own, since there every task sees the same disk; any
+    other session without it is an error, because a machine-local folder
+    would not survive the loss of that machine.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="waitlens-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root

@@ -192,6 +192,44 @@ SELECT * FROM r
 """
 
 
+def upsert_by_key(
+    spark: SparkSession,
+    rows: DataFrame,
+    store: str,
+    schema: StructType,
+    key: list[str],
+    partition_by: list[str],
+) -> None:
+    """Insert new keys and replace stored keys with ``rows`` (NULL keys match NULL).
+
+    Only the partitions ``rows`` touch are rewritten.  The merged rows are
+    checkpointed first, so the overwrite never reads the files it replaces;
+    applying the same rows again leaves the store unchanged.
+    """
+    rows = rows.dropDuplicates(key).select(*schema.fieldNames())
+    stored = read_stored(spark, store, schema)
+    if stored is not None:
+        touched = _touched(rows, partition_by)
+        if not any(touched.values()):
+            return
+        cond = F.lit(True)
+        for c, values in touched.items():
+            cond = cond & F.col(c).isin(values)
+        old = stored.filter(cond).alias("old")
+        new = rows.select(*key).alias("new")
+        same = F.lit(True)
+        for k in key:
+            same = same & F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}"))
+        kept = old.join(new, same, "left_anti").select(*schema.fieldNames())
+        rows = rows.unionByName(kept).checkpoint(eager=True)
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(store)
+    )
+
+
 def upsert_session_snaps(
     spark: SparkSession,
     tables: "Telemetry | str",
@@ -200,32 +238,15 @@ def upsert_session_snaps(
 ) -> DataFrame:
     """Merge delivered session snapshots into a store keyed by (db_id, snap_id, inst_id, sid).
 
-    New keys are inserted and stored keys are replaced by the delivered row.
-    Only the ``(db_id, snap_id)`` partitions of the delivery are rewritten:
-    the merged rows are checkpointed first, so the overwrite never reads the
-    files it replaces.  Delivering the same rows again changes nothing.
+    New keys are inserted and stored keys are replaced by the delivered row;
+    only the ``(db_id, snap_id)`` partitions of the delivery are rewritten.
+    Empty ``action`` and ``module`` become NULL.  Returns the stored rows.
     """
     t = as_tables(spark, tables)
     store = store or fresh_location(spark, "session_snaps_store")
     rows = delivery if delivery is not None else t.session_snaps
-    rows = rows.dropDuplicates(SNAP_KEY).withColumns(
-        {"action": blank_to_null("action"), "module": blank_to_null("module")}
-    ).select(*SESSION_SNAPS.fieldNames())
-    stored = read_stored(spark, store, SESSION_SNAPS)
-    if stored is not None:
-        touched = _touched(rows, ["db_id", "snap_id"])
-        kept = stored.filter(
-            F.col("db_id").isin(touched["db_id"]) & F.col("snap_id").isin(touched["snap_id"])
-        ).join(rows.select(*SNAP_KEY), SNAP_KEY, "left_anti")
-        merged = rows.unionByName(kept.select(*SESSION_SNAPS.fieldNames())).checkpoint(eager=True)
-    else:
-        merged = rows
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("db_id", "snap_id")
-        .parquet(store)
-    )
+    rows = rows.withColumns({"action": blank_to_null("action"), "module": blank_to_null("module")})
+    upsert_by_key(spark, rows, store, SESSION_SNAPS, SNAP_KEY, ["db_id", "snap_id"])
     return spark.read.schema(SESSION_SNAPS).parquet(store).select(
         *SNAP_KEY, "serial_no", "username", "status", "module", "action", "event",
         "wait_time", "seconds_in_wait",
