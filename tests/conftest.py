@@ -20,6 +20,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.maxMetadataStringLength", "4000")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     )
     session = apply_scale_conf(builder).getOrCreate()

@@ -33,12 +33,12 @@ def hex16(c: "Column | str") -> Column:
 
 def high32(c: "Column | str") -> Column:
     """Upper half of a packed 64-bit word, read as unsigned."""
-    return F.shiftrightunsigned(col(c), 32)
+    return F.shiftrightunsigned(col(c).cast("long"), 32)
 
 
 def low32(c: "Column | str") -> Column:
     """Lower half of a packed 64-bit word."""
-    return col(c).bitwiseAND(F.lit(MASK32))
+    return col(c).cast("long").bitwiseAND(F.lit(MASK32))
 
 
 def ratio_half_up(num: "Column | str", den: "Column | str | int", places: int = 2) -> Column:

@@ -209,25 +209,46 @@ def wait_latency_percentiles(
 
 
 def sql_distinct_sessions(
-    spark: SparkSession, tables: "Telemetry | str", rsd: float = 0.01
+    spark: SparkSession,
+    tables: "Telemetry | str",
+    approximate: bool = False,
+    rsd: float = 0.01,
 ) -> DataFrame:
-    """Samples (exact) and distinct sessions (HyperLogLog estimate) per statement and hour.
-
-    The estimate merges per-task sketches, so a statement that owns a large
-    share of all samples never gathers its sessions in one place.
+    """Samples and distinct sessions per statement and hour.
+
+    By default sessions are counted exactly with two grouping levels: one
+    row per (statement, hour, session) after map-side de-duplication, then a
+    count, so a statement that owns a large share of all samples is never
+    gathered in one place.  ``approximate=True`` uses Spark's HyperLogLog
+    sketch instead, which merges per-task sketches and saves that shuffle,
+    but without a sparse mode it can miss a session or two in small groups.
     """
     t = as_tables(spark, tables)
     sql_id = blank_to_null("sql_id")
-    session = F.struct("inst_id", "session_id", "session_serial_no")
-    return (
-        t.samples(sql_id.isNotNull(), ["sample_time", "sql_id", "session_serial_no"])
-        .withColumn("hour", trunc_hour("sample_time"))
-        .groupBy("db_id", "sql_id", "hour")
-        .agg(
+    keys = ["db_id", "sql_id", "hour"]
+    rows = t.samples(sql_id.isNotNull(), ["sample_time", "sql_id", "session_serial_no"]).withColumn(
+        "hour", trunc_hour("sample_time")
+    )
+    if approximate:
+        session = F.struct("inst_id", "session_id", "session_serial_no")
+        return rows.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("samples"),
             F.approx_count_distinct(session, rsd).cast("double").alias("sessions"),
         )
+    per_session = rows.groupBy(*keys, "inst_id", "session_id", "session_serial_no").agg(
+        F.count(F.lit(1)).alias("n")
     )
+    return per_session.groupBy(*keys).agg(
+        F.sum("n").alias("samples"), F.count(F.lit(1)).cast("double").alias("sessions")
+    )
+
+
+SQL_DISTINCT_SESSIONS_SQL = """
+SELECT db_id, sql_id, date_trunc('hour', sample_time) AS hour, count(*) AS samples,
+       CAST(count(DISTINCT (inst_id, session_id, session_serial_no)) AS DOUBLE) AS sessions
+FROM (SELECT DISTINCT * FROM ash WHERE sql_id IS NOT NULL AND sql_id <> '')
+GROUP BY ALL
+"""
 
 
 def io_waits_by_block(

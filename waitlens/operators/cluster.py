@@ -34,14 +34,25 @@ def _object_match_ids(objects: DataFrame) -> DataFrame:
     )
 
 
-def _undo_rows(counts: DataFrame, extra: list[str]) -> DataFrame:
-    return counts.filter(F.col("current_obj_no").isin(list(UNDO_OBJECT_TYPES))).select(
-        "db_id",
-        "inst_id",
-        F.lit(None).cast("string").alias("owner"),
-        F.lit(None).cast("string").alias("object_name"),
-        label("current_obj_no", UNDO_OBJECT_TYPES).alias("object_type"),
-        *extra,
+def _label_objects(joined: DataFrame, drop_unmatched: bool) -> DataFrame:
+    """Undo ids get fixed labels; other ids keep the joined object's names.
+
+    The counts are joined to the catalog once, so ``ash`` is scanned once
+    for all kinds of id.  With ``drop_unmatched``, only undo ids and ids of
+    1 and up that found an object are kept.
+    """
+    obj = F.col("c.current_obj_no")
+    undo = F.coalesce(obj.isin(list(UNDO_OBJECT_TYPES)), F.lit(False))
+    if drop_unmatched:
+        joined = joined.filter(undo | ((obj >= 1) & F.col("o.match_id").isNotNull()))
+    return joined.withColumns(
+        {
+            "owner": F.when(~undo, F.col("o.owner")),
+            "object_name": F.when(~undo, F.col("o.object_name")),
+            "object_type": F.when(undo, label(obj, UNDO_OBJECT_TYPES)).otherwise(
+                F.col("o.object_type")
+            ),
+        }
     )
 
 
@@ -68,12 +79,19 @@ def gc_waits_by_object(
         .filter(F.col("cnt") > min_count)
     )
     objects = _object_match_ids(t.db_objects).alias("o")
-    c = counts.filter(F.col("current_obj_no") >= 1).alias("c")
-    named = c.join(
+    c = counts.filter(F.col("current_obj_no") >= -1).alias("c")
+    joined = c.join(
         objects,
-        (F.col("c.db_id") == F.col("o.db_id")) & (F.col("c.current_obj_no") == F.col("o.match_id")),
-    ).select("c.db_id", "c.inst_id", "o.owner", "o.object_name", "o.object_type", "c.cnt")
-    return named.unionByName(_undo_rows(counts, ["cnt"])).distinct()
+        (F.col("c.db_id") == F.col("o.db_id"))
+        & (F.col("c.current_obj_no") == F.col("o.match_id"))
+        & (F.col("c.current_obj_no") >= 1),
+        "left",
+    )
+    return (
+        _label_objects(joined, drop_unmatched=True)
+        .select("c.db_id", "c.inst_id", "owner", "object_name", "object_type", "c.cnt")
+        .distinct()
+    )
 
 
 GC_WAITS_BY_OBJECT_SQL = """
@@ -114,21 +132,29 @@ def gc_waits_by_block(
         .agg(F.count(F.lit(1)).alias("cnt"))
         .filter(F.col("cnt") > min_count)
     )
-    undo = F.col("current_obj_no").isin(list(UNDO_OBJECT_TYPES))
-    objects = t.db_objects.select(
-        "db_id", "data_object_id", "owner", "object_name", "object_type"
-    ).filter(F.col("data_object_id").isNotNull()).alias("o")
-    c = counts.filter(~undo | F.col("current_obj_no").isNull()).alias("c")
-    named = c.join(
+    objects = (
+        t.db_objects.select("db_id", "data_object_id", "owner", "object_name", "object_type")
+        .filter(F.col("data_object_id").isNotNull())
+        .withColumn("match_id", F.col("data_object_id"))
+        .alias("o")
+    )
+    c = counts.alias("c")
+    undo = F.col("c.current_obj_no").isin(list(UNDO_OBJECT_TYPES))
+    joined = c.join(
         objects,
         (F.col("c.db_id") == F.col("o.db_id"))
-        & (F.col("c.current_obj_no") == F.col("o.data_object_id")),
+        & (F.col("c.current_obj_no") == F.col("o.data_object_id"))
+        & ~F.coalesce(undo, F.lit(False)),
         "left",
-    ).select(
-        "c.db_id", "c.inst_id", "o.owner", "o.object_name", "o.object_type",
-        *[f"c.{k}" for k in keys[2:]], "c.cnt",
     )
-    return named.unionByName(_undo_rows(counts, keys[2:] + ["cnt"])).distinct()
+    return (
+        _label_objects(joined, drop_unmatched=False)
+        .select(
+            "c.db_id", "c.inst_id", "owner", "object_name", "object_type",
+            *[f"c.{k}" for k in keys[2:]], "c.cnt",
+        )
+        .distinct()
+    )
 
 
 GC_WAITS_BY_BLOCK_SQL = """
