@@ -5,6 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from compare import assert_same_rows
+from waitlens.operators import cluster as cluster_ops
+from waitlens.operators import mutexes
+from waitlens.plans.report_job import contention_reports
 from waitlens.operators.cluster import gc_waits_by_object
 from waitlens.sources.ingest import ingest_ash, upsert_session_snaps
 from waitlens.sources.sinks import read_report, store_report, write_report
@@ -55,3 +59,15 @@ def test_upsert_replaces_rows_and_rerun_is_noop(spark, sf001):
         & (F.col("inst_id") == key["inst_id"]) & (F.col("sid") == key["sid"])
     ).collect()
     assert len(row) == 1 and row[0]["status"] == "KILLED" and row[0]["action"] is None
+
+
+def test_fleet_job_stores_each_report(spark, sf001):
+    out = tempfile.mkdtemp(prefix="waitlens-job-")
+    written = contention_reports(spark, sf001, out)
+    like = cluster_ops.gc_waits_by_object(spark, sf001)
+    assert_same_rows(read_report(spark, written["gc_waits_by_object"], like),
+                     cluster_ops.GC_WAITS_BY_OBJECT_SQL, sf001)
+    hourly = mutexes.cursor_pin_hourly(spark, sf001)
+    assert_same_rows(read_report(spark, written["cursor_pin_hourly"], hourly),
+                     mutexes.CURSOR_PIN_HOURLY_SQL, sf001)
+    assert os.path.isdir(os.path.join(out, "_samples"))

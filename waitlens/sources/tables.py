@@ -11,6 +11,9 @@ the rows and columns the report needs.  When ``ash`` points at a table written
 by :func:`waitlens.sources.ingest.ingest_ash` (already one row per key,
 partitioned by ``db_id`` and ``sample_day``), pass ``ash_is_clean=True`` and
 the shuffle is skipped altogether.
+
+``sample_range`` (closed, on ``sample_time``) and ``snap_range`` (closed, on
+``snap_id``) restrict every report read through the bundle to one period.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitlens.functions.times import closed_range
 from waitlens.sources.schemas import ASH_KEY, CLEAN_ASH, SCHEMAS
 
 
@@ -31,6 +35,8 @@ class Telemetry:
     paths: dict[str, str] = field(default_factory=dict)
     fmt: str = "parquet"
     ash_is_clean: bool = False
+    sample_range: tuple | None = None
+    snap_range: tuple[int, int] | None = None
 
     def path(self, name: str) -> str:
         if name in self.paths:
@@ -40,9 +46,15 @@ class Telemetry:
         return os.path.join(self.base, f"{name}.{self.fmt}")
 
     def table(self, name: str) -> DataFrame:
+        """A table as exported, restricted to the bundle's sample and snapshot ranges."""
         schema = CLEAN_ASH if (name == "ash" and self.ash_is_clean) else SCHEMAS[name]
-        reader = self.spark.read.schema(schema)
-        return reader.format(self.fmt).load(self.path(name))
+        df = self.spark.read.schema(schema).format(self.fmt).load(self.path(name))
+        if name == "ash" and self.sample_range is not None:
+            start, end = self.sample_range
+            df = df.filter(closed_range(F.col("sample_time"), start, end))
+        if self.snap_range is not None and "snap_id" in schema.fieldNames():
+            df = df.filter(F.col("snap_id").between(*self.snap_range))
+        return df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
