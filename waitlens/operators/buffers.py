@@ -233,3 +233,46 @@ WHERE b.tch > 5
   AND EXISTS (SELECT 1 FROM h WHERE h.db_id = b.db_id AND h.inst_id = b.inst_id
                                 AND h.laddr = b.hladdr)
 """
+
+
+def latch_holder_blocks(
+    holders: DataFrame,
+    waiters: DataFrame,
+    buffers: DataFrame,
+    objects: DataFrame,
+) -> DataFrame:
+    """Blocks held under cache-buffers-chains latches, from repeated latch polls.
+
+    ``holders`` has one row per poll and holding session (``db_id, inst_id,
+    poll_id, sid, lname, laddr, why``; ``why`` packs the block address:
+    file in the high 10 bits, block in the low 22 bits of a 32-bit word).
+    ``waiters`` has one row per poll and waiting session (``db_id, inst_id,
+    poll_id, sid, event, laddr``).  Holders and waiters of the same poll and
+    latch pair up when the latch and the waiter's event are chains latches;
+    pairs are counted per block and latch, then matched to the buffers
+    (file, block, latch) and their objects.
+    """
+    scope = ["db_id", "inst_id"]
+    h = holders.filter(F.lower("lname").contains("cache buffers chains")).select(
+        *scope, "poll_id", "laddr",
+        F.shiftrightunsigned(F.col("why").cast("long"), 22).bitwiseAND(F.lit(0x3FF)).alias("file_no"),
+        F.col("why").cast("long").bitwiseAND(F.lit(0x3FFFFF)).alias("dbablk"),
+    )
+    w = waiters.filter(F.col("event").contains("cache buffers chains")).select(
+        *scope, "poll_id", "laddr"
+    )
+    per_waiter = w.groupBy(*scope, "poll_id", "laddr").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        h.join(per_waiter, scope + ["poll_id", "laddr"])
+        .groupBy(*scope, "file_no", "dbablk", F.col("laddr").alias("hladdr"))
+        .agg(F.sum("n").alias("cnt"))
+    )
+    b = buffers.select(*scope, "file_no", "dbablk", "hladdr", "obj", "tch")
+    names = objects.select("db_id", F.col("object_id").alias("obj"), "object_name", "object_type")
+    return (
+        pairs.join(b, scope + ["file_no", "dbablk", "hladdr"])
+        .join(names, ["db_id", "obj"])
+        .select(
+            *scope, "cnt", "object_name", "object_type", "file_no", "dbablk", "obj", "tch", "hladdr"
+        )
+    )

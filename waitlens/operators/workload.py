@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waitlens.functions.codes import IO_EVENT_FILES
 from waitlens.sources.tables import Telemetry, as_tables
 
 COUNTERS = {
@@ -177,3 +178,55 @@ def event_histogram(
         .groupBy("db_id", "inst_id", "event", "wait_time_milli")
         .agg(F.sum("delta_waits").alias("wait_count"), F.count(F.lit(1)).alias("intervals"))
     )
+
+
+def io_by_file_type(
+    spark: SparkSession,
+    tables: "Telemetry | str",
+    first_snap: int = 1,
+    last_snap: int = 672,
+) -> DataFrame:
+    """Read and write I/O waits and wait time per file type between two snapshots.
+
+    Counter deltas with ``first_snap < snap_id <= last_snap`` are summed per
+    file type and direction of the I/O events that touch it.  Byte counts
+    need the databases' per-file-type I/O statistics, which the wait
+    counters do not carry; waits and time show the same split of load.
+    """
+    pairs = []
+    for event, (file_type, direction) in IO_EVENT_FILES.items():
+        pairs.append(F.struct(F.lit(event).alias("event"), F.lit(file_type).alias("file_type"),
+                              F.lit(direction).alias("direction")))
+    kinds = spark.range(1).select(F.explode(F.array(*pairs)).alias("k")).select("k.*")
+    d = event_deltas(as_tables(spark, tables).system_events).filter(
+        (F.col("snap_id") > first_snap) & (F.col("snap_id") <= last_snap)
+    )
+    io = d.join(F.broadcast(kinds), ["event"])
+    read = F.col("direction") == "read"
+    write = F.col("direction") == "write"
+    return io.groupBy("db_id", "inst_id", "file_type").agg(
+        F.sum(F.when(read, F.col("delta_waits")).otherwise(0)).alias("read_waits"),
+        F.sum(F.when(write, F.col("delta_waits")).otherwise(0)).alias("write_waits"),
+        F.sum(F.when(read, F.col("delta_time_waited_micro")).otherwise(0)).alias("read_time_us"),
+        F.sum(F.when(write, F.col("delta_time_waited_micro")).otherwise(0)).alias("write_time_us"),
+    )
+
+
+_IO_KINDS = ", ".join(
+    f"('{e}', '{f}', '{d}')" for e, (f, d) in IO_EVENT_FILES.items()
+)
+
+IO_BY_FILE_TYPE_SQL = f"""
+WITH d AS ({SYSTEM_EVENT_DELTAS_SQL}),
+k(event, file_type, direction) AS (VALUES {_IO_KINDS})
+SELECT d.db_id, d.inst_id, k.file_type,
+       CAST(sum(CASE WHEN direction = 'read' THEN delta_waits ELSE 0 END) AS BIGINT) AS read_waits,
+       CAST(sum(CASE WHEN direction = 'write' THEN delta_waits ELSE 0 END) AS BIGINT) AS write_waits,
+       CAST(sum(CASE WHEN direction = 'read' THEN delta_time_waited_micro ELSE 0 END) AS BIGINT)
+         AS read_time_us,
+       CAST(sum(CASE WHEN direction = 'write' THEN delta_time_waited_micro ELSE 0 END) AS BIGINT)
+         AS write_time_us
+FROM d JOIN k ON k.event = d.event
+WHERE d.snap_id > 1 AND d.snap_id <= 672
+GROUP BY ALL
+"""

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from waitlens.functions.times import day_of
 from waitlens.operators import activity, blockers, buffers, cluster, locks, mutexes, workload
 from waitlens.plans.session import fresh_location
-from waitlens.sources.schemas import ASH_KEY, CLEAN_ASH
+from waitlens.sources.schemas import CLEAN_ASH
+from waitlens.sources.ingest import write_partitioned
 from waitlens.sources.sinks import write_report
 from waitlens.sources.tables import Telemetry, as_tables
 
@@ -54,14 +55,10 @@ SNAPSHOT_REPORTS: dict[str, Callable[..., DataFrame]] = {
 
 def stage_samples(t: Telemetry, path: str) -> Telemetry:
     """Write the bundle's samples once per key, partitioned by database and day."""
-    (
-        t.ash.dropDuplicates(ASH_KEY)
-        .withColumn("sample_day", day_of("sample_time"))
-        .select(*CLEAN_ASH.fieldNames())
-        .write.mode("overwrite")
-        .partitionBy("db_id", "sample_day")
-        .parquet(path)
-    )
+    rows = t.ash.distinct().withColumn("sample_day", day_of("sample_time"))
+    write_partitioned(rows.select(*CLEAN_ASH.fieldNames()), ["db_id", "sample_day"]).mode(
+        "overwrite"
+    ).parquet(path)
     return replace(t, paths={**t.paths, "ash": path}, ash_is_clean=True)
 
 

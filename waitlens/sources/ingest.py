@@ -61,6 +61,16 @@ def _touched(batch: DataFrame, cols: list[str]) -> dict[str, list]:
     return {c: sorted({r[c] for r in rows}) for c in cols}
 
 
+def write_partitioned(df: DataFrame, partition_by: list[str]):
+    """A writer that groups rows by partition before writing.
+
+    The rebalance hint lets adaptive execution cluster rows by partition
+    value (few files per partition) while splitting a partition that holds
+    a large share of the rows over several tasks.
+    """
+    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+
+
 def merge_new_rows(
     spark: SparkSession,
     batch: DataFrame,
@@ -71,11 +81,13 @@ def merge_new_rows(
 ) -> None:
     """Append the rows of ``batch`` whose key is not stored yet.
 
+    Copies of a row are identical, so the batch is collapsed with ``distinct``.
+
     Only the partitions the batch touches are read for the anti-join, so the
     cost follows the delivery, not the history.  Re-running a batch appends
     nothing, which makes the merge safe to retry.
     """
-    batch = batch.dropDuplicates(key)
+    batch = batch.select(*schema.fieldNames()).distinct()
     stored = read_stored(spark, store, schema)
     if stored is not None:
         touched = _touched(batch, partition_by)
@@ -85,7 +97,7 @@ def merge_new_rows(
         for c, values in touched.items():
             cond = cond & F.col(c).isin(values)
         batch = batch.join(stored.filter(cond).select(*key), key, "left_anti")
-    batch.select(*schema.fieldNames()).write.mode("append").partitionBy(*partition_by).parquet(store)
+    write_partitioned(batch.select(*schema.fieldNames()), partition_by).mode("append").parquet(store)
 
 
 def ingest_ash(spark: SparkSession, tables: "Telemetry | str", store: str | None = None) -> DataFrame:
@@ -149,16 +161,14 @@ def validate_ash(
     t = as_tables(spark, tables)
     valid = valid or fresh_location(spark, "ash_valid")
     quarantine = quarantine or fresh_location(spark, "ash_quarantine")
-    checked = t.ash.dropDuplicates(ASH_KEY).withColumn("reasons", failed_rules()).persist()
+    checked = t.ash.distinct().withColumn("reasons", failed_rules()).persist()
     try:
-        (
+        passed = (
             checked.filter(F.size("reasons") == 0)
             .drop("reasons")
             .withColumn("sample_day", day_of("sample_time"))
-            .write.mode("overwrite")
-            .partitionBy("db_id", "sample_day")
-            .parquet(valid)
         )
+        write_partitioned(passed, ["db_id", "sample_day"]).mode("overwrite").parquet(valid)
         (
             checked.filter(F.size("reasons") > 0)
             .select(*ASH.fieldNames(), F.explode("reasons").alias("reason"))

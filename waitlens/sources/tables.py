@@ -65,7 +65,10 @@ class Telemetry:
         """Distinct ``ash`` rows matching ``where``, restricted to ``columns``.
 
         Copies of a row are identical, so filtering before de-duplication
-        gives the same rows and lets the predicate reach the Parquet scan.
+        gives the same rows and lets the predicate reach the Parquet scan,
+        and ``distinct`` over the key and the needed columns collapses the
+        copies with a hash aggregate (de-duplicating on the key alone would
+        carry every other column through a sort-based ``first``).
         """
         ash = self.ash
         if where is not None:
@@ -74,7 +77,7 @@ class Telemetry:
             ash = ash.select(*dict.fromkeys(ASH_KEY + list(columns)))
         if self.ash_is_clean:
             return ash
-        return ash.dropDuplicates(ASH_KEY)
+        return ash.distinct()
 
 
 def as_tables(spark: SparkSession, tables: "Telemetry | str") -> Telemetry:
