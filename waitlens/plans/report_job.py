@@ -4,7 +4,10 @@ The job de-duplicates the period's samples once into a stored sample table
 (partitioned by database and day) and points every sample report at it, so
 each report reads pruned partitions of clean samples instead of repeating
 the de-duplicating shuffle over the raw export.  Snapshot reports read the
-snapshots of the period.  Each report is written with
+snapshots of the period.  The reports are independent, so their writes are
+submitted from a few threads at once: Spark runs the jobs side by side and
+small reports fill executor slots that one report at a time would leave
+idle.  Each report is written with
 :func:`waitlens.sources.sinks.write_report`, replacing only the databases it
 contains, so a re-run or a run over part of the fleet leaves the others.
 """
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,10 +74,12 @@ def contention_reports(
     end=None,
     first_snap: int | None = None,
     last_snap: int | None = None,
+    concurrent_reports: int = 8,
 ) -> dict[str, str]:
     """Run every report for the period and store each under ``out/<report>``.
 
-    Returns the report names and their table locations.
+    ``concurrent_reports`` reports are written at a time.  Returns the report
+    names and their table locations.
     """
     t = as_tables(spark, tables)
     period = replace(
@@ -82,15 +88,17 @@ def contention_reports(
         snap_range=(first_snap, last_snap) if first_snap is not None else None,
     )
     staged = stage_samples(period, os.path.join(out, "_samples"))
-    written = {}
-    for name, report in SAMPLE_REPORTS.items():
-        path = os.path.join(out, name)
-        write_report(report(spark, staged), path)
-        written[name] = path
-    for name, report in SNAPSHOT_REPORTS.items():
-        path = os.path.join(out, name)
-        write_report(report(spark, period), path)
-        written[name] = path
+    plans = [(name, report, staged) for name, report in SAMPLE_REPORTS.items()] + [
+        (name, report, period) for name, report in SNAPSHOT_REPORTS.items()
+    ]
+    written = {name: os.path.join(out, name) for name, _, _ in plans}
+
+    def run(name: str, report: Callable[..., DataFrame], bundle: Telemetry) -> None:
+        write_report(report(spark, bundle), written[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        for job in [pool.submit(run, *plan) for plan in plans]:
+            job.result()
     return written
 
 
@@ -102,10 +110,13 @@ def contention_report_job(
     end=None,
     first_snap: int | None = None,
     last_snap: int | None = None,
+    concurrent_reports: int = 8,
 ) -> DataFrame:
     """Run the fleet report for a period; return rows stored per report and database."""
     out = out or fresh_location(spark, "contention_reports")
-    written = contention_reports(spark, tables, out, start, end, first_snap, last_snap)
+    written = contention_reports(
+        spark, tables, out, start, end, first_snap, last_snap, concurrent_reports
+    )
     parts = [
         spark.read.parquet(path)
         .groupBy("db_id")
