@@ -1,5 +1,11 @@
+import datetime as dt
+
 from builders import make_tables
-from waitlens.operators.blockers import ash_root_blockers, session_root_blockers
+from waitlens.operators.blockers import (
+    ash_root_blockers,
+    blocker_chain_rollup,
+    session_root_blockers,
+)
 
 
 def _sample(session, blocker, sample=1, inst=1):
@@ -68,3 +74,22 @@ def test_session_chains_cross_instances(spark):
         (1, 11): (None, None, None, True),
         (1, 12): (None, None, None, True),
     }
+
+
+def test_rollup_counts_sessions_and_samples_per_root_and_hour(spark):
+    def at(row, hour):
+        return {**row, "sample_time": dt.datetime(2024, 3, 5, hour, 15)}
+
+    rows = [
+        at(_sample(10, 20, sample=1), 9), at(_sample(20, 30, sample=1), 9),
+        at(_sample(10, 20, sample=1), 9),                      # exported twice
+        at(_sample(10, 30, sample=2), 9), at(_sample(11, 30, sample=2), 9),
+        at(_sample(10, 30, sample=3), 10),                      # next hour
+        at(_sample(60, 61, sample=3), 10), at(_sample(61, 60, sample=3), 10),  # cycle
+    ]
+    t = make_tables(spark, ash=rows)
+    got = {
+        (r["hour"].hour, r["root_session"]): (r["blocked_sessions"], r["blocked_samples"], r["max_depth"])
+        for r in blocker_chain_rollup(spark, t).collect()
+    }
+    assert got == {(9, 30): (3, 4, 2), (10, 30): (1, 1, 1)}

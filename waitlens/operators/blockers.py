@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitlens.functions.times import trunc_hour
 from waitlens.plans.session import checkpoint_root
 from waitlens.sources.tables import Telemetry, as_tables
 
@@ -138,6 +139,52 @@ FROM last
 """
 
 
+def blocker_chain_rollup(spark: SparkSession, tables: "Telemetry | str") -> DataFrame:
+    """Root blockers per database, instance and hour, with what they hold up.
+
+    ``blocked_sessions`` counts the distinct sessions whose chain ends at the
+    root in that hour, ``blocked_samples`` the sampled waits they spent
+    there, and ``max_depth`` the longest chain.  A sample belongs to the
+    hour of its earliest blocked row.  Chains that cycle have no root and
+    are left out.  Counts are built per session first, so a root that holds
+    up many sessions never gathers their samples in one place.
+    """
+    t = as_tables(spark, tables)
+    scope = ["db_id", "inst_id", "sample_id"]
+    roots = ash_root_blockers(spark, t).filter(F.col("root_session").isNotNull())
+    hours = (
+        t.samples(F.col("blocking_session").isNotNull(), ["sample_time"])
+        .groupBy(*scope)
+        .agg(F.min("sample_time").alias("first_time"))
+        .select(*scope, trunc_hour("first_time").alias("hour"))
+    )
+    keys = ["db_id", "inst_id", "hour", "root_session"]
+    per_session = (
+        roots.join(hours, scope)
+        .groupBy(*keys, "session_id")
+        .agg(F.count(F.lit(1)).alias("samples"), F.max("depth").alias("depth"))
+    )
+    return per_session.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("blocked_sessions"),
+        F.sum("samples").alias("blocked_samples"),
+        F.max("depth").alias("max_depth"),
+    )
+
+
+BLOCKER_CHAIN_ROLLUP_SQL = f"""
+WITH r AS ({ASH_ROOT_BLOCKERS_SQL}),
+h AS (
+  SELECT db_id, inst_id, sample_id, date_trunc('hour', min(sample_time)) AS hour
+  FROM ash WHERE blocking_session IS NOT NULL GROUP BY ALL)
+SELECT r.db_id, r.inst_id, h.hour, r.root_session,
+       count(DISTINCT r.session_id) AS blocked_sessions, count(*) AS blocked_samples,
+       max(r.depth) AS max_depth
+FROM r JOIN h USING (db_id, inst_id, sample_id)
+WHERE r.root_session IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def session_root_blockers(spark: SparkSession, tables: "Telemetry | str") -> DataFrame:
     """Root blocking session of every blocked captured session, across instances.
 
