@@ -1,9 +1,13 @@
-"""Dictionary (row) cache lock waits.
+"""Dictionary (row) cache: lock waits, cache efficiency and cache latches.
 
 A ``row cache lock`` wait names the dictionary cache in ``p1``.  Samples are
 filtered and de-duplicated in the scan, then meet the catalog and the
 optional cache names through left joins on keys that hold one row each, so
 no lookup multiplies samples.
+
+The counter reports read the optional ``row_cache_stats`` table (cumulative
+gets, misses, modifications and flushes per cache, snapshot and instance,
+with the child latch that guards each cache) and ``latch_children``.
 """
 
 from __future__ import annotations
@@ -12,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from waitlens.functions.columns import blank_to_null
+from waitlens.functions.columns import blank_to_null, ratio_half_up
 from waitlens.functions.times import look_back
+from waitlens.sources.schemas import SNAP_SCOPE
 from waitlens.sources.tables import Telemetry, as_tables
 
 ROW_CACHE_LOCK = "row cache lock"
@@ -51,8 +56,9 @@ def row_cache_lock_samples(
     ``minutes`` with ``as_of`` keeps samples in ``(as_of - minutes, as_of]``;
     without them every sample counts.  ``cache_no`` and ``object_id`` keep
     one cache or one object.  The object is its name when the catalog knows
-    it, else its number.  The cache is its name from ``row_caches`` (see
-    ``cache_names``) when given and known, else the wait's ``p3`` as text,
+    it, else its number.  The cache is its name from ``row_caches`` (such
+    as the optional ``row_cache_stats`` table; see ``cache_names``) when
+    given and known, else the wait's ``p3`` as text,
     as the database's own drill-down shows it.  Present by ``sample_time``.
     """
     t = as_tables(spark, tables)
@@ -103,3 +109,67 @@ SELECT s.db_id, s.inst_id, s.sample_id, s.sample_time, s.session_id AS sid,
        nullif(s.sql_id, '') AS sql_id, s.p1 AS cache_no, CAST(s.p3 AS VARCHAR) AS row_cache
 FROM s LEFT JOIN db_objects o ON o.db_id = s.db_id AND o.object_id = s.current_obj_no
 """
+
+
+def row_cache_hit_ratio(spark: SparkSession, tables: "Telemetry | str") -> DataFrame:
+    """Gets, misses, modifications and the share of gets served, per cache parameter.
+
+    Over caches with any gets, per snapshot and instance: ``pct_succ_gets``
+    is ``100 * sum(gets - getmisses) / sum(gets)`` to 2 places (a
+    percentage; near 100 means the cache is sized well).
+    """
+    t = as_tables(spark, tables)
+    totals = (
+        t.row_cache_stats.filter(F.col("gets") > 0)
+        .groupBy(*SNAP_SCOPE, "parameter")
+        .agg(
+            F.sum("gets").alias("gets"),
+            F.sum("getmisses").alias("getmisses"),
+            F.sum("modifications").alias("updates"),
+        )
+    )
+    return totals.select(
+        *SNAP_SCOPE, "parameter", "gets", "getmisses",
+        ratio_half_up((F.col("gets") - F.col("getmisses")) * 100, "gets", 2).alias("pct_succ_gets"),
+        "updates",
+    )
+
+
+def row_cache_activity(spark: SparkSession, tables: "Telemetry | str") -> DataFrame:
+    """Caches with any gets, fewest gets first within each snapshot and instance."""
+    t = as_tables(spark, tables)
+    return (
+        t.row_cache_stats.filter(F.col("gets") > 0)
+        .select(*SNAP_SCOPE, "cache_no", "type", "parameter", "gets", "getmisses", "modifications")
+        .orderBy(*SNAP_SCOPE, "gets", "cache_no", "parameter")
+    )
+
+
+def row_cache_latches(spark: SparkSession, tables: "Telemetry | str") -> DataFrame:
+    """Each cache beside the ``row cache objects`` child latch that guards it.
+
+    The latch is matched on its child number within the same snapshot and
+    instance.  The subordinate number shows only for subordinate caches.
+    Busiest caches first.
+    """
+    t = as_tables(spark, tables)
+    latches = t.latch_children.filter(F.col("name") == "row cache objects").select(
+        *SNAP_SCOPE, "child_no",
+        F.col("gets").alias("latch_gets"),
+        F.col("misses").alias("latch_misses"),
+        F.col("immediate_gets").alias("latch_immediate_gets"),
+    )
+    parent = F.col("type") == "PARENT"
+    caches = t.row_cache_stats.select(
+        *SNAP_SCOPE, "cache_no", "parameter",
+        F.when(parent, F.lit("PARENT")).otherwise(F.lit("SUBORDINATE")).alias("type"),
+        F.when(F.col("type") == "SUBORDINATE", F.col("subordinate_no")).alias("subordinate_no"),
+        F.col("gets").alias("cache_gets"),
+        F.col("getmisses").alias("cache_misses"),
+        F.col("modifications").alias("cache_modifications"),
+        F.col("flushes").alias("cache_flushes"),
+        "child_no",
+    )
+    return caches.join(latches, [*SNAP_SCOPE, "child_no"]).orderBy(
+        F.desc("cache_gets"), *SNAP_SCOPE, "cache_no", "subordinate_no"
+    )

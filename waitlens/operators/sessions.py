@@ -200,3 +200,40 @@ FROM session_snaps s
 JOIN st ON st.db_id = s.db_id AND st.snap_id = s.snap_id AND st.inst_id = s.inst_id
        AND st.address = s.sql_address AND st.hash_value = s.sql_hash_value
 """
+
+
+def session_transactions(
+    spark: SparkSession, tables: "Telemetry | str", sids: list[int] | None = None
+) -> DataFrame:
+    """Undo blocks and records used by the open transactions of sessions.
+
+    Needs the optional ``transactions`` table.  A session's transaction is
+    the row whose ``addr`` is its ``taddr`` in the same snapshot and
+    instance.  Without ``sids`` every session with a transaction is listed.
+    """
+    t = as_tables(spark, tables)
+    s = t.session_snaps.filter(F.col("taddr").isNotNull())
+    if sids is not None:
+        s = s.filter(F.col("sid").isin(list(sids)))
+    tx = t.transactions.select(*SNAP_SCOPE, F.col("addr").alias("taddr"), "used_ublk", "used_urec")
+    return s.join(tx, [*SNAP_SCOPE, "taddr"]).select(
+        *SNAP_SCOPE, "username", "sid", "used_ublk", "used_urec"
+    )
+
+
+def session_statistics(
+    spark: SparkSession, tables: "Telemetry | str", pattern: str = "%library cache%"
+) -> DataFrame:
+    """Per-session statistics whose name is LIKE ``pattern``, with their class.
+
+    Needs the optional ``session_stats`` and ``stat_names`` tables.  The
+    pattern is applied to the statistic names first, so the join only
+    carries the session rows of matching statistics.
+    """
+    t = as_tables(spark, tables)
+    names = t.stat_names.filter(F.col("name").like(pattern)).select(
+        "db_id", "statistic_no", "name", "class"
+    )
+    return t.session_stats.join(names, ["db_id", "statistic_no"]).select(
+        *SNAP_SCOPE, "sid", "name", "value", "class"
+    )

@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from waitlens.functions.columns import blank_to_null
 from waitlens.functions.times import day_of
 from waitlens.plans.session import fresh_location
-from waitlens.sources.schemas import ASH, ASH_KEY, CLEAN_ASH, SCHEMAS, SESSION_SNAPS
+from waitlens.sources.schemas import ALL_SCHEMAS, ASH, ASH_KEY, CLEAN_ASH, SESSION_SNAPS
 from waitlens.sources.tables import Telemetry, as_tables
 
 SNAP_KEY = ["db_id", "snap_id", "inst_id", "sid"]
@@ -32,7 +32,7 @@ SNAP_KEY = ["db_id", "snap_id", "inst_id", "sid"]
 
 def load_telemetry(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Read one exported table with its declared schema (no inference)."""
-    reader = spark.read.schema(SCHEMAS[table])
+    reader = spark.read.schema(ALL_SCHEMAS[table])
     if fmt == "csv":
         reader = reader.option("header", "true").option("mode", "PERMISSIVE")
     return reader.format(fmt).load(path)

@@ -108,6 +108,36 @@ SCHEMAS: dict[str, StructType] = {
     "mutex_sleep_history": MUTEX_SLEEP_HISTORY,
 }
 
+TRANSACTIONS = _schema("db_id snap_id inst_id addr:s used_ublk used_urec")
+
+SESSION_STATS = _schema("db_id snap_id inst_id sid statistic_no value")
+
+STAT_NAMES = _schema("db_id statistic_no name:s class")
+
+DB_PARAMETERS = _schema("db_id inst_id name:s type:s value:s")
+
+VIEW_DEFINITIONS = _schema("db_id view_name:s view_definition:s")
+
+ROW_CACHE_STATS = _schema(
+    "db_id snap_id inst_id cache_no type:s subordinate_no parameter:s gets getmisses "
+    "modifications flushes child_no"
+)
+
+LATCH_CHILDREN = _schema("db_id snap_id inst_id name:s child_no gets misses immediate_gets")
+
+# Tables only some exports carry; the reports over them run where they are present.
+OPTIONAL_SCHEMAS: dict[str, StructType] = {
+    "transactions": TRANSACTIONS,
+    "session_stats": SESSION_STATS,
+    "stat_names": STAT_NAMES,
+    "db_parameters": DB_PARAMETERS,
+    "view_definitions": VIEW_DEFINITIONS,
+    "row_cache_stats": ROW_CACHE_STATS,
+    "latch_children": LATCH_CHILDREN,
+}
+
+ALL_SCHEMAS: dict[str, StructType] = {**SCHEMAS, **OPTIONAL_SCHEMAS}
+
 # Columns that identify one row; rows equal in these columns are copies.
 ASH_KEY = ["db_id", "inst_id", "sample_id", "session_id"]
 SNAP_SCOPE = ["db_id", "snap_id", "inst_id"]

@@ -12,6 +12,11 @@ by :func:`waitlens.sources.ingest.ingest_ash` (already one row per key,
 partitioned by ``db_id`` and ``sample_day``), pass ``ash_is_clean=True`` and
 the shuffle is skipped altogether.
 
+Besides the tables every export delivers, a bundle reads the optional tables
+of ``OPTIONAL_SCHEMAS`` (transactions, session statistics, parameters, view
+definitions, dictionary cache and child latch counters) where an export
+carries them.
+
 ``sample_range`` (closed, on ``sample_time``) and ``snap_range`` (closed, on
 ``snap_id``) restrict every report read through the bundle to one period.
 """
@@ -25,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens.functions.times import closed_range
-from waitlens.sources.schemas import ASH_KEY, CLEAN_ASH, SCHEMAS
+from waitlens.sources.schemas import ALL_SCHEMAS, ASH_KEY, CLEAN_ASH
 
 
 @dataclass
@@ -47,7 +52,7 @@ class Telemetry:
 
     def table(self, name: str) -> DataFrame:
         """A table as exported, restricted to the bundle's sample and snapshot ranges."""
-        schema = CLEAN_ASH if (name == "ash" and self.ash_is_clean) else SCHEMAS[name]
+        schema = CLEAN_ASH if (name == "ash" and self.ash_is_clean) else ALL_SCHEMAS[name]
         df = self.spark.read.schema(schema).format(self.fmt).load(self.path(name))
         if name == "ash" and self.sample_range is not None:
             start, end = self.sample_range
@@ -57,7 +62,7 @@ class Telemetry:
         return df
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in ALL_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
 
