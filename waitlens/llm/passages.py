@@ -24,25 +24,12 @@ from waitlens.llm.corpus import read_table
 
 PERIOD, COVER = 7, (0, 1, 3)
 
-_SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
-
-
 class Words:
     """The words of a block: fingerprints of windows and anchors, by first word."""
 
     def __init__(self, block: r.Block, window: int) -> None:
-        space = np.ones(len(block.data) + 2, bool)
-        space[1:-1] = _SPACES[block.data]
-        # A document's first byte starts a word even if no space is before it.
-        letter = ~space[1:-1]
-        starts = letter & space[:-2]
-        starts[block.starts[block.starts < len(letter)]] |= letter[block.starts[block.starts < len(letter)]]
-        ends = letter & space[2:]
-        last = block.ends[block.ends > block.starts] - 1
-        ends[last] |= letter[last]
-        begin, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+        begin, end, self.owner = r.word_edges(block)
         words = r.Prefixes(r.byte_values(block.data)).spans(begin, end)
-        self.owner = np.searchsorted(block.ends, begin, side="right")
         self.windows = self._inside(r.Prefixes(words), window)
         self.anchors = self._inside(r.Prefixes(words), window - PERIOD + 1)
         self.places = np.flatnonzero(self.anchors[1] & np.isin(np.arange(len(self.anchors[1])) % PERIOD, COVER))

@@ -94,6 +94,22 @@ class Block:
         return pa.array(self.doc_ids, pa.int64(), mask=self.doc_ids == NO_ID)
 
 
+_SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
+
+
+def word_edges(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word (no ASCII white space), and the number of its document in the block."""
+    letter = np.zeros(len(block.data) + 2, bool)
+    letter[1:-1] = ~_SPACES[block.data]
+    starts, ends = letter[1:-1] & ~letter[:-2], letter[1:-1] & ~letter[2:]
+    # Words end with their document, even if no space is before the next one.
+    full = block.ends > block.starts
+    starts[block.starts[full]] = letter[block.starts[full] + 1]
+    ends[block.ends[full] - 1] = letter[block.ends[full]]
+    begin = np.flatnonzero(starts)
+    return begin, np.flatnonzero(ends) + 1, np.searchsorted(block.ends, begin, side="right")
+
+
 def text_blocks(docs: DataFrame, size: int = 2_000_000) -> DataFrame:
     """All texts in stored blocks of about ``size`` bytes, or one document if that is longer."""
 
@@ -115,7 +131,7 @@ def text_blocks(docs: DataFrame, size: int = 2_000_000) -> DataFrame:
         )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, rows, held = TaskContext.get().partitionId() << 32, [], 0
+        number, rows, held = TaskContext.get().partitionId() << 20, [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 body = text.as_buffer().to_pybytes()
@@ -123,7 +139,7 @@ def text_blocks(docs: DataFrame, size: int = 2_000_000) -> DataFrame:
                     yield packed(number, rows)
                     number, rows, held = number + 1, [], 0
                 rows.append((doc_id, body))
-                held += len(body)
+                held += len(body) + 64
         if rows:
             yield packed(number, rows)
 
