@@ -101,7 +101,10 @@ def copy_groups(docs: DataFrame, capacity: int = 1_000_000, max_depth: int = 12)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose text an earlier document has."""
+    """``docs`` without the documents whose text an earlier document has.
+
+    Rows that repeat both ``doc_id`` and text all stay.
+    """
     dropped = copy_groups(docs).filter(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti")
 

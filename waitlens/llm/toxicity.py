@@ -28,8 +28,8 @@ from waitlens.llm.corpus import read_table, stored, texts
 
 #: Letters of other alphabets that look like the Latin letters below them.
 _LOOK_ALIKE = (
-    "авсԁеһіјкӏмоприѕтухѵԝαεικνορτυχ",
-    "abcdehijklmonpuctyxvwaeiknoptux",
+    "авсԁеһніјкӏмоприѕтухѵԝαεικνορτυχ",
+    "abcdehhijklmonpustyxvwaeikvoptux",
 )
 #: Digits and signs written for letters.
 _SIGNS = ("0134578@$", "oieastbas")
