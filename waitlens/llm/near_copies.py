@@ -106,7 +106,9 @@ def similar_sets(sets: list[np.ndarray], least: Fraction) -> list[tuple[int, int
         merged = len(own) - ceil(least * len(own)) + 1
         lists = [holders[starts[g] : starts[g] + lengths[g]] for g in own[:merged]]
         counts = np.bincount(np.concatenate(lists), minlength=len(sets))
-        near = (counts > 0) & (sizes >= least * sizes[x]) & (sizes * least <= sizes[x])
+        # A partner must be on so many lists that the long ones alone don't do.
+        needed = -(-(sizes + sizes[x]) * least.numerator // (least.numerator + least.denominator))
+        near = counts > np.maximum(0, needed - (len(own) - merged) - 1)
         probed = np.sort(own[merged:])
         for y in np.flatnonzero(near & (group != group[x])):
             if group[y] == group[x]:

@@ -82,15 +82,25 @@ _PIECE = (
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_dir: str | None, vocabulary: str, capacity: int, slack: int, with_ids: bool
+    docs: DataFrame,
+    tokenizer_dir: str | None,
+    vocabulary: str,
+    capacity: int,
+    slack: int,
+    with_ids: bool,
+    batch_tokens: int = 500_000,
 ) -> DataFrame:
-    """The pieces of all documents, numbered per worker and class."""
+    """The pieces of all documents, numbered per worker and class.
+
+    A worker hands on its pieces whenever they hold ``batch_tokens`` tokens.
+    """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary)
         worker, numbers = TaskContext.get().partitionId(), {}
+        names = [c.split()[0] for c in _PIECE.split(", ")] + ["ids"] * with_ids
+        rows, held = [], 0
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.array(encode(text) + [END_OF_TEXT], dtype="<u4")
                 start = 0
@@ -102,9 +112,11 @@ def token_pieces(
                     row = (doc_id, start, size, zlib.crc32(own.tobytes()), len(ids), worker, k, number)
                     rows.append(row + (own.astype("int32"),) if with_ids else row)
                     start += size
-            names = [c.split()[0] for c in _PIECE.split(", ")] + ["ids"] * with_ids
-            out = pd.DataFrame(rows, columns=names)
-            yield out.astype({"doc_id": "Int64"})
+                held += len(ids)
+                if held >= batch_tokens:
+                    yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                    rows, held = [], 0
+        yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     schema = _PIECE + (", ids array<int>" if with_ids else "")
     return texts(docs).withColumn("doc_id", F.col("doc_id").cast("long")).mapInPandas(pieces, schema)
