@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +23,33 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
+
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` as a table in the shared checkpoint folder and read it back.
 
     This cuts the lineage: a lost executor re-reads the table instead of
-    repeating the steps before it.
+    repeating the steps before it.  Within :func:`scratch` the table goes when
+    the block ends, unless it is to ``keep``.
     """
     spark = df.sparkSession
     path = fresh_location(spark, name)
+    if _scratch.get() is not None and not keep:
+        _scratch.get().append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`stored` makes in this block when it ends."""
+    paths: list[str] = []
+    token = _scratch.set(paths)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for name in paths:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

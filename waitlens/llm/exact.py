@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitlens.llm.corpus import read_table, stored, texts
+from waitlens.llm.corpus import read_table, scratch, stored, texts
 
 #: Everything but a single space that a run of white space can be.
 _WIDE_SPACE = r"[\t-\r][ \t-\r]*| [ \t-\r]+"
@@ -105,7 +105,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     Rows that repeat both ``doc_id`` and text all stay.
     """
-    dropped = copy_groups(docs).filter(~F.col("kept")).select("doc_id")
+    with scratch(docs.sparkSession):
+        dropped = stored(copy_groups(docs).filter(~F.col("kept")).select("doc_id"), "copies", keep=True)
     return docs.join(dropped, "doc_id", "left_anti")
 
 

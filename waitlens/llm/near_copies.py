@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens.llm import recurrence as r
-from waitlens.llm.corpus import read_table
+from waitlens.llm.corpus import read_table, scratch, stored
 from waitlens.llm.graphs import components
 
 _LOWER = r.byte_values(np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)))
@@ -138,6 +138,14 @@ def near_copy_groups(
     least = Fraction(similarity)
     if not Fraction(1, 2) <= least <= 1:
         raise ValueError("similarity must be between 0.5 and 1")
+    with scratch(docs.sparkSession):
+        named = stored(_groups(docs, words, least, slice_grams), "near_copies", keep=True)
+    least_id = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return named.join(least_id, "component").select("doc_id", "n_shingles", "component_id")
+
+
+def _groups(docs: DataFrame, words: int, least: Fraction, slice_grams: int) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component``, the same number for all documents that links connect."""
     blocks = r.text_blocks(docs)
     bits = r.bucket_bits(blocks)
 
@@ -188,13 +196,13 @@ def near_copy_groups(
         pairs = pairs[:, pairs[0] != pairs[1]]
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
-    rows = r.stored(blocks.mapInArrow(describe, "row long, doc_id long, n_shingles long, whole binary, parts binary"), "gram_sets")
-    asked = r.stored(rows.filter("n_shingles > 0").select("row", "parts").mapInArrow(ask, r.QUESTION), "part_keys")
+    rows = stored(blocks.mapInArrow(describe, "row long, doc_id long, n_shingles long, whole binary, parts binary"), "gram_sets")
+    asked = rows.filter("n_shingles > 0").select("row", "parts").mapInArrow(ask, r.QUESTION)
     salt = F.when(F.col("bucket") < 0, F.spark_partition_id()).otherwise(0)
     families = components(asked.groupBy("bucket", salt.alias("salt")).applyInArrow(meet, "a long, b long"))
 
     # Of equal sets one stands for all.
-    same = r.stored(
+    same = stored(
         rows.filter("n_shingles > 0").groupBy("n_shingles", "whole").agg(F.min("row").alias("first")), "different_sets"
     )
     members = same.join(families, same["first"] == families["node"]).select("first", "n_shingles", "component")
@@ -248,11 +256,7 @@ def near_copy_groups(
     sets = blocks.join(placed, "block").mapInArrow(fetch, "component long, low int, high int, row long, grams binary")
     linked = components(sets.groupBy("component", "low", "high").applyInArrow(search, "a long, b long"))
     group = rows.join(same, ["n_shingles", "whole"], "left").join(linked, F.col("first") == F.col("node"), "left")
-    named = r.stored(
-        group.select("doc_id", "n_shingles", F.coalesce("component", "first", "row").alias("component")), "near_copies"
-    )
-    least_id = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(least_id, "component").select("doc_id", "n_shingles", "component_id")
+    return group.select("doc_id", "n_shingles", F.coalesce("component", "first", "row").alias("component"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, similarity: str = "0.8") -> DataFrame:

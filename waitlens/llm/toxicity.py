@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitlens.llm.corpus import read_table, stored, texts
+from waitlens.llm.corpus import read_table, scratch, stored, texts
 
 #: Letters of other alphabets that look like the Latin letters below them.
 _LOOK_ALIKE = (
@@ -187,22 +187,23 @@ def learn_lexicon(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample_rows)
     )
-    sample = stored(texts(docs).join(F.broadcast(chosen), "doc_id"), "toxicity_sample")
-    lexicon = Lexicon(learn_entries(sample, ratio, least_share), exceptions)
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.array([lexicon.features(t.as_py()) for t in batch.column("text")]).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array(rows[:, 0]), pa.array(rows[:, 1])],
-                ["toxic", "density", "total"],
-            )
-
-    known = sample.select("toxic", "text").mapInArrow(features, "toxic int, density double, total double")
-    rows = np.array(known.collect(), dtype=float).reshape(-1, 3)
-    lexicon.model = (
-        fit_logistic(rows[:, 1:], rows[:, 0]) if lexicon.weights else [-3.0, 0.0, 0.0]
-    )
+    with scratch(docs.sparkSession):
+        sample = stored(texts(docs).join(F.broadcast(chosen), "doc_id"), "toxicity_sample")
+        lexicon = Lexicon(learn_entries(sample, ratio, least_share), exceptions)
+
+        def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = np.array([lexicon.features(t.as_py()) for t in batch.column("text")]).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("toxic"), pa.array(rows[:, 0]), pa.array(rows[:, 1])],
+                    ["toxic", "density", "total"],
+                )
+
+        known = sample.select("toxic", "text").mapInArrow(features, "toxic int, density double, total double")
+        rows = np.array(known.collect(), dtype=float).reshape(-1, 3)
+        lexicon.model = (
+            fit_logistic(rows[:, 1:], rows[:, 0]) if lexicon.weights else [-3.0, 0.0, 0.0]
+        )
     return lexicon
 
 
