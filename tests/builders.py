@@ -23,4 +23,5 @@ def make_tables(spark, **tables: list[dict]) -> Telemetry:
         write_table(spark, folder, name, tables.get(name, []))
     for name in set(tables) - set(SCHEMAS):
         write_table(spark, folder, name, tables[name])
-    return Telemetry(spark, folder)
+    own = {name: os.path.join(folder, f"{name}.parquet") for name in set(tables) - set(SCHEMAS)}
+    return Telemetry(spark, folder, paths=own)

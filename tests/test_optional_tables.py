@@ -63,7 +63,7 @@ def test_parameter_lookup_exact_and_substring(spark):
         {"db_id": 1, "inst_id": 1, "name": "control_files", "type": "string", "value": "+DATA/a"},
     ]
     t = make_tables(spark, db_parameters=params)
-    exact = {(r["db_id"], r["value"]) for r in parameter_lookup(spark, t).collect()}
+    exact = {(r["db_id"], r["value"]) for r in parameter_lookup(spark, t, "control_file_record_keep_time", exact=True).collect()}
     assert exact == {(1, "31"), (2, "7")}
     loose = {r["name"] for r in parameter_lookup(spark, t, name="control_file", exact=False).collect()}
     assert loose == {"control_file_record_keep_time", "control_files"}

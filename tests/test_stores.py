@@ -1,16 +1,18 @@
 """Stored reports and merged snapshots: partition overwrite and idempotent merges."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from builders import make_tables
 from compare import assert_same_rows
 from waitlens.operators import cluster as cluster_ops
 from waitlens.operators import mutexes
 from waitlens.plans.report_job import contention_reports
 from waitlens.operators.cluster import gc_waits_by_object
-from waitlens.sources.ingest import ingest_ash, upsert_session_snaps
+from waitlens.sources.ingest import ingest_ash, upsert_session_snaps, validate_ash
 from waitlens.sources.sinks import read_report, store_report, write_report
 from waitlens.sources.tables import Telemetry
 
@@ -65,9 +67,27 @@ def test_fleet_job_stores_each_report(spark, sf001):
     out = tempfile.mkdtemp(prefix="waitlens-job-")
     written = contention_reports(spark, sf001, out)
     like = cluster_ops.gc_waits_by_object(spark, sf001)
-    assert_same_rows(read_report(spark, written["gc_waits_by_object"], like),
+    assert written["gc_waits_by_object"].columns == like.columns
+    assert_same_rows(written["gc_waits_by_object"],
                      cluster_ops.GC_WAITS_BY_OBJECT_SQL, sf001)
-    hourly = mutexes.cursor_pin_hourly(spark, sf001)
-    assert_same_rows(read_report(spark, written["cursor_pin_hourly"], hourly),
+    assert_same_rows(written["cursor_pin_hourly"],
                      mutexes.CURSOR_PIN_HOURLY_SQL, sf001)
     assert os.path.isdir(os.path.join(out, "_samples"))
+    whole = written["system_event_deltas"].count()
+    early = contention_reports(spark, sf001, out, last_snap=300)["system_event_deltas"].count()
+    later = contention_reports(spark, sf001, out, first_snap=301)["system_event_deltas"]
+    assert later.filter("snap_id < 301").isEmpty()
+    assert early + later.count() == whole
+    # A period without any data gives empty reports, and none of the rows stored before.
+    quiet = contention_reports(spark, sf001, out, start="2031-01-01", end="2031-01-02")
+    assert all(report.isEmpty() for report in quiet.values())
+
+
+def test_validation_again_keeps_no_old_failure(spark):
+    row = {"db_id": 1, "inst_id": 1, "sample_id": 1, "session_id": 1, "session_state": "ON CPU",
+           "sample_time": dt.datetime(2024, 3, 1), "exported_at": dt.datetime(2024, 3, 1)}
+    valid, failed = tempfile.mkdtemp(prefix="waitlens-valid-"), tempfile.mkdtemp(prefix="waitlens-failed-")
+    bad = make_tables(spark, ash=[{**row, "sql_id": "abcdefghijklm\n"}])
+    assert [r.reason for r in validate_ash(spark, bad, valid, failed).collect()] == ["bad_sql_id"]
+    good = make_tables(spark, ash=[{**row, "sql_id": "abcdefghijklm"}])
+    assert validate_ash(spark, good, valid, failed).isEmpty()

@@ -82,19 +82,3 @@ OBJECT_TYPES = {
 
 # Object ids that name undo rather than a catalog object in sampled waits.
 UNDO_OBJECT_TYPES = {0: "Undo Header/Undo block", -1: "Undo Block"}
-
-# I/O wait events by the file type they touch and the direction of the transfer.
-IO_EVENT_FILES = {
-    "control file sequential read": ("Control File", "read"),
-    "control file parallel write": ("Control File", "write"),
-    "db file sequential read": ("Data File", "read"),
-    "db file scattered read": ("Data File", "read"),
-    "db file parallel read": ("Data File", "read"),
-    "direct path read": ("Data File", "read"),
-    "db file parallel write": ("Data File", "write"),
-    "direct path write": ("Data File", "write"),
-    "direct path read temp": ("Temp File", "read"),
-    "direct path write temp": ("Temp File", "write"),
-    "log file sequential read": ("Log File", "read"),
-    "log file parallel write": ("Log File", "write"),
-}

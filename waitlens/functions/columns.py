@@ -51,7 +51,8 @@ def ratio_half_up(num: "Column | str", den: "Column | str | int", places: int =
     n = col(num).cast("long")
     d = (F.lit(den) if isinstance(den, int) else col(den)).cast("long")
     scale = 10**places
-    mag = F.floor((F.abs(n) * (2 * scale) + d) / (d * 2))
+    doubled = F.abs(n) * (2 * scale) + d
+    mag = F.round((doubled - doubled % (d * 2)) / (d * 2))
     q = F.when(n < 0, -mag).otherwise(mag)
     return (q.cast("double") / F.lit(float(scale))).alias("ratio")
 

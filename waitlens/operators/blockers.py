@@ -27,7 +27,6 @@ def follow_blockers(
     scope: list[str],
     node_cols: list[str],
     blocker_cols: list[str],
-    max_rounds: int | None = None,
 ) -> DataFrame:
     """Root blocker of every blocked node, per scope.
 
@@ -64,9 +63,7 @@ def follow_blockers(
         F.lit(1).cast("long").alias("depth"),
     )
     finished: list[DataFrame] = []
-    rounds = 0
     while True:
-        rounds += 1
         step = frontier.join(lookup, scope + ["cur"], "left").checkpoint(eager=True)
         seen = F.concat(F.col("seen"), F.array(F.col("cur")))
         at_root = F.col("next").isNull()
@@ -87,7 +84,7 @@ def follow_blockers(
             seen.alias("seen"),
             (F.col("depth") + 1).alias("depth"),
         )
-        if frontier.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if frontier.isEmpty():
             break
     out = finished[0]
     for part in finished[1:]:

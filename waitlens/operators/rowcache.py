@@ -128,9 +128,8 @@ def row_cache_hit_ratio(spark: SparkSession, tables: "Telemetry | str") -> DataF
         )
     )
     return totals.select(
-        *SNAP_SCOPE, "parameter", "gets", "getmisses",
+        *SNAP_SCOPE, "parameter", "gets", "getmisses", "updates",
         ratio_half_up((F.col("gets") - F.col("getmisses")) * 100, "gets", 2).alias("pct_succ_gets"),
-        "updates",
     )
 
 

@@ -237,3 +237,10 @@ def session_statistics(
     return t.session_stats.join(names, ["db_id", "statistic_no"]).select(
         *SNAP_SCOPE, "sid", "name", "value", "class"
     )
+
+
+SESSION_STATISTICS_SQL = """
+SELECT s.db_id, s.snap_id, s.inst_id, s.sid, n.stat_name AS name, s.value, n.class
+FROM instance_views s JOIN database_views n ON n.db_id = s.db_id AND n.statistic_no = s.statistic_no
+WHERE s.kind = 'session_stats' AND n.kind = 'stat_names' AND n.stat_name LIKE '%library cache%'
+"""

@@ -10,10 +10,9 @@ event's history, whose length is the number of snapshots.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitlens.functions.codes import IO_EVENT_FILES
 from waitlens.sources.tables import Telemetry, as_tables
 
 COUNTERS = {
@@ -155,78 +154,66 @@ FROM system_events WHERE event LIKE 'library cache%'
 
 
 def event_histogram(
-    spark: SparkSession, tables: "Telemetry | str", event: str | None = None
+    spark: SparkSession, tables: "Telemetry | str", event: str = "cursor: pin S wait on X"
 ) -> DataFrame:
-    """Latency buckets of wait events, built from counter deltas.
+    """Stored latency buckets of one wait event, per snapshot and instance.
 
-    Each interval's waits are placed in the power-of-two millisecond bucket
-    of that interval's mean wait (``wait_time_milli`` is the bucket's upper
-    bound), so the histogram shows how the mean moved between intervals,
-    which a single cumulative average hides.
+    ``wait_time_milli`` is a bucket's upper bound, ``wait_count`` the waits in
+    it since the instance started.
     """
-    e = as_tables(spark, tables).system_events
-    if event is not None:
-        e = e.filter(F.col("event") == event)
-    d = event_deltas(e).filter(F.col("delta_waits") > 0)
-    mean_ms = F.col("delta_time_waited_micro") / F.col("delta_waits") / F.lit(1000.0)
-    ceil_ms = F.greatest(F.ceil(mean_ms), F.lit(1)).cast("long")
-    # smallest power of two >= the mean, in whole milliseconds
-    bucket = F.pow(F.lit(2.0), F.length(F.bin(ceil_ms - 1))).cast("long")
-    bucket = F.when(ceil_ms == 1, F.lit(1).cast("long")).otherwise(bucket)
-    return (
-        d.withColumn("wait_time_milli", bucket)
-        .groupBy("db_id", "inst_id", "event", "wait_time_milli")
-        .agg(F.sum("delta_waits").alias("wait_count"), F.count(F.lit(1)).alias("intervals"))
-    )
+    return as_tables(spark, tables).event_histograms.filter(F.col("event") == event)
+
+
+EVENT_HISTOGRAM_SQL = """
+SELECT db_id, snap_id, inst_id, event, wait_time_milli, wait_count
+FROM instance_views WHERE kind = 'event_histograms' AND event = 'cursor: pin S wait on X'
+"""
 
 
 def io_by_file_type(
     spark: SparkSession,
     tables: "Telemetry | str",
-    first_snap: int = 1,
-    last_snap: int = 672,
+    first_snap: int | None = None,
+    last_snap: int | None = None,
 ) -> DataFrame:
-    """Read and write I/O waits and wait time per file type between two snapshots.
+    """Bytes read and written per file type after ``first_snap`` and up to ``last_snap``.
 
-    Counter deltas with ``first_snap < snap_id <= last_snap`` are summed per
-    file type and direction of the I/O events that touch it.  Byte counts
-    need the databases' per-file-type I/O statistics, which the wait
-    counters do not carry; waits and time show the same split of load.
+    Sums the growth of the counters between stored snapshots; a counter that
+    fell started again, and its new value is the growth.
     """
-    pairs = []
-    for event, (file_type, direction) in IO_EVENT_FILES.items():
-        pairs.append(F.struct(F.lit(event).alias("event"), F.lit(file_type).alias("file_type"),
-                              F.lit(direction).alias("direction")))
-    kinds = spark.range(1).select(F.explode(F.array(*pairs)).alias("k")).select("k.*")
-    d = event_deltas(as_tables(spark, tables).system_events).filter(
-        (F.col("snap_id") > first_snap) & (F.col("snap_id") <= last_snap)
+    over = Window.partitionBy("db_id", "inst_id", "file_type").orderBy("snap_id")
+
+    def growth(c: str) -> Column:
+        before = F.lag(c).over(over)
+        return F.when(F.col(c) < before, F.col(c)).otherwise(F.col(c) - before)
+
+    grown = (
+        as_tables(spark, tables)
+        .io_stats.withColumns(
+            {
+                "earlier": F.lag("snap_id").over(over),
+                "read_growth": growth("read_bytes"),
+                "write_growth": growth("write_bytes"),
+            }
+        )
+        .filter(F.col("earlier").isNotNull())
     )
-    io = d.join(F.broadcast(kinds), ["event"])
-    read = F.col("direction") == "read"
-    write = F.col("direction") == "write"
-    return io.groupBy("db_id", "inst_id", "file_type").agg(
-        F.sum(F.when(read, F.col("delta_waits")).otherwise(0)).alias("read_waits"),
-        F.sum(F.when(write, F.col("delta_waits")).otherwise(0)).alias("write_waits"),
-        F.sum(F.when(read, F.col("delta_time_waited_micro")).otherwise(0)).alias("read_time_us"),
-        F.sum(F.when(write, F.col("delta_time_waited_micro")).otherwise(0)).alias("write_time_us"),
+    if first_snap is not None:
+        grown = grown.filter(F.col("snap_id") > first_snap)
+    if last_snap is not None:
+        grown = grown.filter(F.col("snap_id") <= last_snap)
+    return grown.groupBy("db_id", "inst_id", "file_type").agg(
+        F.sum("read_growth").alias("read_bytes"), F.sum("write_growth").alias("write_bytes")
     )
 
 
-_IO_KINDS = ", ".join(
-    f"('{e}', '{f}', '{d}')" for e, (f, d) in IO_EVENT_FILES.items()
-)
-
-IO_BY_FILE_TYPE_SQL = f"""
-WITH d AS ({SYSTEM_EVENT_DELTAS_SQL}),
-k(event, file_type, direction) AS (VALUES {_IO_KINDS})
-SELECT d.db_id, d.inst_id, k.file_type,
-       CAST(sum(CASE WHEN direction = 'read' THEN delta_waits ELSE 0 END) AS BIGINT) AS read_waits,
-       CAST(sum(CASE WHEN direction = 'write' THEN delta_waits ELSE 0 END) AS BIGINT) AS write_waits,
-       CAST(sum(CASE WHEN direction = 'read' THEN delta_time_waited_micro ELSE 0 END) AS BIGINT)
-         AS read_time_us,
-       CAST(sum(CASE WHEN direction = 'write' THEN delta_time_waited_micro ELSE 0 END) AS BIGINT)
-         AS write_time_us
-FROM d JOIN k ON k.event = d.event
-WHERE d.snap_id > 1 AND d.snap_id <= 672
-GROUP BY ALL
+IO_BY_FILE_TYPE_SQL = """
+WITH s AS (
+  SELECT *, lag(snap_id) OVER w AS p, lag(read_bytes) OVER w AS r, lag(write_bytes) OVER w AS x
+  FROM instance_views WHERE kind = 'io_stats'
+  WINDOW w AS (PARTITION BY db_id, inst_id, file_type ORDER BY snap_id))
+SELECT db_id, inst_id, file_type,
+       CAST(sum(CASE WHEN read_bytes < r THEN read_bytes ELSE read_bytes - r END) AS BIGINT) AS read_bytes,
+       CAST(sum(CASE WHEN write_bytes < x THEN write_bytes ELSE write_bytes - x END) AS BIGINT) AS write_bytes
+FROM s WHERE p IS NOT NULL GROUP BY ALL
 """

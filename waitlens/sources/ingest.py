@@ -42,7 +42,9 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """A stored table, or ``None`` when nothing has been written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -139,7 +141,7 @@ def failed_rules(late_after_hours: int = 24) -> F.Column:
     )
     negative = (F.col("wait_time") < 0) | (F.col("time_waited") < 0)
     sql_id = F.col("sql_id")
-    bad_sql = sql_id.isNotNull() & ~sql_id.rlike("^[0-9a-z]{13}$")
+    bad_sql = sql_id.isNotNull() & ~sql_id.rlike("^[0-9a-z]{13}\\z")
     late = F.col("exported_at") > F.col("sample_time") + F.expr(
         f"INTERVAL {int(late_after_hours)} HOURS"
     )
@@ -161,23 +163,25 @@ def validate_ash(
     t = as_tables(spark, tables)
     valid = valid or fresh_location(spark, "ash_valid")
     quarantine = quarantine or fresh_location(spark, "ash_quarantine")
-    checked = t.ash.distinct().withColumn("reasons", failed_rules()).persist()
-    try:
-        passed = (
-            checked.filter(F.size("reasons") == 0)
-            .drop("reasons")
-            .withColumn("sample_day", day_of("sample_time"))
-        )
-        write_partitioned(passed, ["db_id", "sample_day"]).mode("overwrite").parquet(valid)
-        (
-            checked.filter(F.size("reasons") > 0)
-            .select(*ASH.fieldNames(), F.explode("reasons").alias("reason"))
-            .write.mode("overwrite")
-            .partitionBy("reason")
-            .parquet(quarantine)
-        )
-    finally:
-        checked.unpersist()
+    rows = t.ash.withColumn("reasons", failed_rules())
+    passed = (
+        rows.filter(F.size("reasons") == 0)
+        .drop("reasons")
+        .distinct()
+        .withColumn("sample_day", day_of("sample_time"))
+    )
+    # Both tables are replaced whole, so that no row of an earlier run is left.
+    whole = {"partitionOverwriteMode": "static"}
+    write_partitioned(passed, ["db_id", "sample_day"]).mode("overwrite").options(**whole).parquet(valid)
+    (
+        rows.filter(F.size("reasons") > 0)
+        .distinct()
+        .select(*ASH.fieldNames(), F.explode("reasons").alias("reason"))
+        .write.mode("overwrite")
+        .options(**whole)
+        .partitionBy("reason")
+        .parquet(quarantine)
+    )
     schema = StructType(ASH.fields + [StructField("reason", StringType(), True)])
     return spark.read.schema(schema).parquet(quarantine).select(*ASH_KEY, "reason")
 

@@ -136,6 +136,27 @@ OPTIONAL_SCHEMAS: dict[str, StructType] = {
     "latch_children": LATCH_CHILDREN,
 }
 
+OPTIONAL_SCHEMAS |= {
+    "event_histograms": _schema("db_id snap_id inst_id event:s wait_time_milli wait_count"),
+    "io_stats": _schema("db_id snap_id inst_id file_type:s read_bytes write_bytes"),
+    "control_files": _schema("db_id status:s name:s block_size file_size_blks"),
+}
+
+# Optional tables that exports deliver as one kind of row of a shared table:
+# that table, the kind, and columns that have another name there.
+VIEW_KINDS: dict[str, tuple[str, str, dict[str, str]]] = {
+    "transactions": ("instance_views", "transactions", {}),
+    "session_stats": ("instance_views", "session_stats", {}),
+    "row_cache_stats": ("instance_views", "row_cache", {}),
+    "latch_children": ("instance_views", "latch_children", {"child_no": "latch_child_no"}),
+    "event_histograms": ("instance_views", "event_histograms", {}),
+    "io_stats": ("instance_views", "io_stats", {}),
+    "stat_names": ("database_views", "stat_names", {"name": "stat_name"}),
+    "db_parameters": ("database_views", "parameters", {}),
+    "view_definitions": ("database_views", "view_definitions", {}),
+    "control_files": ("database_views", "control_files", {}),
+}
+
 ALL_SCHEMAS: dict[str, StructType] = {**SCHEMAS, **OPTIONAL_SCHEMAS}
 
 # Columns that identify one row; rows equal in these columns are copies.

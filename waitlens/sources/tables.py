@@ -14,11 +14,11 @@ the shuffle is skipped altogether.
 
 Besides the tables every export delivers, a bundle reads the optional tables
 of ``OPTIONAL_SCHEMAS`` (transactions, session statistics, parameters, view
-definitions, dictionary cache and child latch counters) where an export
-carries them.
+definitions, dictionary cache and child latch counters and others), either
+from their own location or out of the shared table that exports them.
 
 ``sample_range`` (closed, on ``sample_time``) and ``snap_range`` (closed, on
-``snap_id``) restrict every report read through the bundle to one period.
+``snap_id``; ``None`` leaves a side open) restrict every report read through the bundle to one period.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens.functions.times import closed_range
-from waitlens.sources.schemas import ALL_SCHEMAS, ASH_KEY, CLEAN_ASH
+from waitlens.sources.schemas import ALL_SCHEMAS, ASH_KEY, CLEAN_ASH, VIEW_KINDS
 
 
 @dataclass
@@ -41,7 +41,7 @@ class Telemetry:
     fmt: str = "parquet"
     ash_is_clean: bool = False
     sample_range: tuple | None = None
-    snap_range: tuple[int, int] | None = None
+    snap_range: tuple[int | None, int | None] | None = None
 
     def path(self, name: str) -> str:
         if name in self.paths:
@@ -53,14 +53,29 @@ class Telemetry:
     def table(self, name: str) -> DataFrame:
         """A table as exported, restricted to the bundle's sample and snapshot ranges."""
         schema = CLEAN_ASH if (name == "ash" and self.ash_is_clean) else ALL_SCHEMAS[name]
-        df = self.spark.read.schema(schema).format(self.fmt).load(self.path(name))
+        if name in VIEW_KINDS and name not in self.paths:
+            df = self._view(name)
+        else:
+            df = self.spark.read.schema(schema).format(self.fmt).load(self.path(name))
         if name == "ash" and self.sample_range is not None:
             start, end = self.sample_range
             df = df.filter(closed_range(F.col("sample_time"), start, end))
         if self.snap_range is not None and "snap_id" in schema.fieldNames():
-            df = df.filter(F.col("snap_id").between(*self.snap_range))
+            first, last = self.snap_range
+            if first is not None:
+                df = df.filter(F.col("snap_id") >= first)
+            if last is not None:
+                df = df.filter(F.col("snap_id") <= last)
         return df
 
+    def _view(self, name: str) -> DataFrame:
+        """An optional table out of the exported table that holds it among others."""
+        shared, kind, renamed = VIEW_KINDS[name]
+        rows = self.spark.read.format(self.fmt).load(self.path(shared)).filter(F.col("kind") == kind)
+        return rows.select(
+            *[F.col(renamed.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in ALL_SCHEMAS[name].fields]
+        )
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in ALL_SCHEMAS:
             return self.table(name)
