@@ -22,6 +22,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +90,26 @@ def part_keys(grams: np.ndarray, least: Fraction) -> np.ndarray:
     return r.mixed(np.concatenate(keys))
 
 
+def slices_of(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices whose binary ``column`` holds about ``size`` bytes."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            if a < b:
+                yield batch.slice(a, b - a)
+
+
+def first_holders(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key once with the smallest row that has it, and links (row, smallest row) between different rows."""
+    order = np.lexsort((rows, keys))
+    keys, rows = keys[order], rows[order]
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    first = np.repeat(rows[new], np.diff(np.append(new, len(keys))))
+    apart = rows != first
+    return keys[new], rows[new], np.unique(np.stack([rows[apart], first[apart]]), axis=1)
+
+
 def similar_sets(sets: list[np.ndarray], least: Fraction) -> list[tuple[int, int]]:
     """Links between sets of similarity ``least`` or more that connect all that such links connect."""
     sizes = np.array([len(s) for s in sets])
@@ -144,7 +165,9 @@ def near_copy_groups(
     return named.join(least_id, "component").select("doc_id", "n_shingles", "component_id")
 
 
-def _groups(docs: DataFrame, words: int, least: Fraction, slice_grams: int) -> DataFrame:
+def _groups(
+    docs: DataFrame, words: int, least: Fraction, slice_grams: int, part_bytes: int = 8_000_000
+) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component``, the same number for all documents that links connect."""
     blocks = r.text_blocks(docs)
     bits = r.bucket_bits(blocks)
@@ -168,17 +191,11 @@ def _groups(docs: DataFrame, words: int, least: Fraction, slice_grams: int) -> D
                 )
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices_of(batches, "parts", part_bytes):
             parts = [np.frombuffer(p.as_buffer(), "<u8") for p in batch.column("parts")]
-            keys = np.concatenate(parts)
             rows = np.repeat(batch.column("row").to_numpy(), [len(p) for p in parts])
-            order = np.lexsort((rows, keys))
-            keys, rows = keys[order], rows[order]
-            new = np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]
-            first = rows[new]
-            yield r.questions(0, keys[new], first, bits)
-            links = np.unique(np.stack([rows, np.repeat(first, np.diff(np.append(np.flatnonzero(new), len(keys))))]), axis=1)
-            links = links[:, links[0] != links[1]]
+            keys, first, links = first_holders(np.concatenate(parts), rows)
+            yield r.questions(0, keys, first, bits)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([-1], pa.int32()), pa.array([0], pa.int64()), pa.array([links[0].tobytes()]), pa.array([links[1].tobytes()])],
                 ["bucket", "block", "keys", "tags"],
@@ -188,12 +205,9 @@ def _groups(docs: DataFrame, words: int, least: Fraction, slice_grams: int) -> D
         """Each row that sent a part, with the smallest row that sent the same."""
         keys, rows, _ = r.received(table)
         if table.column("bucket")[0].as_py() >= 0:
-            order = np.lexsort((rows, keys))
-            keys, rows = keys[order], rows[order]
-            new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            keys = np.repeat(rows[new], np.diff(np.append(new, len(keys))))
-        pairs = np.unique(np.stack([keys.astype(np.int64), rows]), axis=1)
-        pairs = pairs[:, pairs[0] != pairs[1]]
+            pairs = first_holders(keys, rows)[2]
+        else:
+            pairs = np.unique(np.stack([keys.astype(np.int64), rows]), axis=1)
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
     rows = stored(blocks.mapInArrow(describe, "row long, doc_id long, n_shingles long, whole binary, parts binary"), "gram_sets")

@@ -37,12 +37,12 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     for base in (_BASE, pow(_BASE, -1, 2**64)):
         x = np.full(n, base, np.uint64)
         x[0] = 1
-        out.append(np.multiply.accumulate(x))
+        out.append(np.multiply.accumulate(x, out=x))
     return out[0], out[1]
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers_up_to(1 << max(22, n.bit_length()))
+    return _powers_up_to(1 << max(21, n.bit_length()))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -59,7 +59,9 @@ class Prefixes:
     def __init__(self, values: np.ndarray) -> None:
         up, self._down = _powers(len(values) + 1)
         self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * up[: len(values)], out=self.sums[1:])
+        own = self.sums[1:]
+        np.multiply(values, up[: len(values)], out=own)
+        np.cumsum(own, out=own)
 
     def runs(self, length: int) -> np.ndarray:
         """Of every stretch of ``length`` numbers, by its start."""
