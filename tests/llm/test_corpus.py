@@ -19,7 +19,7 @@ from waitlens.llm.decontaminate import leaks, tile
 from waitlens.llm.exact import DOCUMENT_COPIES_SQL, copy_groups, document_copies, drop_copies
 from waitlens.llm.packing import pack
 from waitlens.llm.secrets import find_secrets, document_secrets
-from waitlens.llm.toxicity import Lexicon, document_toxicity, drop_toxic, fold
+from waitlens.llm.toxicity import Lexicon, document_toxicity, drop_toxic, fold, learn_lexicon
 
 SCHEMA = "doc_id long, text string, body int, key int"
 
@@ -124,6 +124,16 @@ def test_toxicity_of_held_out_documents(spark):
     assert sum(r.predicted == r.toxic for r in rows) >= 0.96 * len(rows)
 
 
+def test_long_and_copied_texts_weigh_no_more_than_others(spark):
+    # Made-up words stand for insults and for the plain words of single documents.
+    rows = [(i, f"you grumph {i}") for i in range(20)] + [(20, "longish " * 200_000)]
+    rows += [(i, "copied text") for i in range(21, 321)]
+    clean = [(i, f"hello you {i}") for i in range(400, 600)]
+    labels = spark.createDataFrame([(i, int(i < 400)) for i, _ in rows + clean], "doc_id long, toxic int")
+    lexicon = learn_lexicon(docs_of(spark, rows + clean), labels)
+    assert set(lexicon.weights) == {"grumph"}
+
+
 def test_folding_and_exceptions(spark):
     lexicon = Lexicon({"grumph": 5.0}, exceptions=("grumph fish",), model=[-3.0, 1.0, 1.0])
     assert fold("GRUМPН") == "grumph" and fold("1d10t") == "idiot"

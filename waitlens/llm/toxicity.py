@@ -1,8 +1,9 @@
 """Toxicity of texts by a weighted lexicon.
 
-The lexicon is learned from labelled documents: word beginnings that make up a
-far larger share of toxic texts than of clean ones, weighted by how much
-larger.  Texts are folded first, so that look-alike letters and digits put in
+The lexicon is learned from labelled documents: word beginnings that a far
+larger share of toxic texts than of clean ones holds, weighted by how much
+larger.  A text counts once, however long it is and however many copies it has.
+Texts are folded first, so that look-alike letters and digits put in
 place of letters don't hide a word, and scanned once by an Aho-Corasick
 automaton that holds all entries together with phrases in which an entry is
 harmless.  A text's score grows with the weight found per word of text.
@@ -114,20 +115,18 @@ def _counter(count: Callable[[str], Counter]):
 
 
 def _word_starts(text: str) -> Counter:
-    """Occurrences of each word beginning, and of all words under the empty one."""
-    found = Counter(_WORD.findall(fold(text)))
-    out = Counter({"": found.total()})
-    for word, n in found.items():
-        for start in beginnings(word):
-            out[start] += n
-    return out
+    """One for each word beginning in the text, and for the text itself under the empty one."""
+    return Counter({"", *(start for word in set(_WORD.findall(fold(text))) for start in beginnings(word))})
 
 
 def learn_entries(sample: DataFrame, ratio: float, least_share: float) -> dict[str, float]:
-    """Word beginnings whose share of toxic text is ``ratio`` times that of clean text."""
+    """Word beginnings that ``ratio`` times as large a share of toxic texts holds as of clean ones.
+
+    ``sample`` has each text once.  At least ``least_share`` of the toxic texts,
+    and three, hold an entry.
+    """
     counts = (
-        sample.select("toxic", "text")
-        .mapInArrow(_counter(_word_starts), "entry string, toxic int, n long")
+        sample.mapInArrow(_counter(_word_starts), "entry string, toxic int, n long")
         .groupBy("entry")
         .agg(
             F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"),
@@ -138,7 +137,6 @@ def learn_entries(sample: DataFrame, ratio: float, least_share: float) -> dict[s
     total = counts.filter("entry = ''").first()
     if total is None or not total.toxic:
         return {}
-    # Each entry makes up the least share of the toxic words, which bounds their number.
     least = max(3, least_share * total.toxic)
     rate = (F.col("toxic") / total.toxic) / ((F.col("clean") + 1) / (total.clean + 1))
     rows = counts.filter((F.col("entry") != "") & (F.col("toxic") >= least) & (rate >= ratio)).select(
@@ -173,13 +171,14 @@ def learn_lexicon(
     labels: DataFrame,
     sample_rows: int = 20_000,
     ratio: float = 8.0,
-    least_share: float = 2e-4,
+    least_share: float = 0.02,
     exceptions: tuple[str, ...] = EXCEPTIONS,
 ) -> Lexicon:
     """Learn entries, weights and scale from labelled documents that aren't held out.
 
     At most ``sample_rows`` labelled documents are used, chosen by a hash of
-    their id.  Without toxic examples every text scores low.
+    their id, and copies among them count as one.  Without toxic examples every
+    text scores low.
     """
     chosen = (
         labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -188,7 +187,8 @@ def learn_lexicon(
         .limit(sample_rows)
     )
     with scratch(docs.sparkSession):
-        sample = stored(texts(docs).join(F.broadcast(chosen), "doc_id"), "toxicity_sample")
+        labelled = texts(docs).join(F.broadcast(chosen), "doc_id")
+        sample = stored(labelled.select("toxic", "text").distinct(), "toxicity_sample")
         lexicon = Lexicon(learn_entries(sample, ratio, least_share), exceptions)
 
         def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +199,7 @@ def learn_lexicon(
                     ["toxic", "density", "total"],
                 )
 
-        known = sample.select("toxic", "text").mapInArrow(features, "toxic int, density double, total double")
+        known = sample.mapInArrow(features, "toxic int, density double, total double")
         rows = np.array(known.collect(), dtype=float).reshape(-1, 3)
         lexicon.model = (
             fit_logistic(rows[:, 1:], rows[:, 0]) if lexicon.weights else [-3.0, 0.0, 0.0]
