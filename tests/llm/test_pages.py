@@ -20,6 +20,24 @@ def test_page_without_article_tag():
     assert main_text(page).split("\n") == ["Head", LONG.strip(), "Ok.", LONG.strip()]
 
 
+def test_blocks_in_their_own_containers():
+    blocks = ["Short head", LONG.strip(), "Short words.", f"{LONG}{LONG}".strip()]
+    assert main_text("".join(f"<div>{x}</div>" for x in blocks)).split("\n") == blocks
+    # Each block may have more than one container, and one may be a link.
+    blocks[2] = "<a href=x>A link.</a>"
+    nested = "".join(f"<div><section><p>{x}</p></section></div>" for x in blocks)
+    links = "".join(f"<div><a href={i}>Link {i}</a></div>" for i in range(12))
+    expected = [*blocks[:2], "A link.", blocks[3]]
+    assert main_text(f"<body>{links}{nested}{links}").split("\n") == expected
+
+
+def test_many_short_blocks_beside_a_very_long_one():
+    blocks = [LONG * 50, *(f"He said {i} words and left." for i in range(30)), LONG]
+    links = "<div><a href=a>Home</a> <a href=b>News</a></div>"
+    page = links + "".join(f"<div>{x}</div>" for x in blocks) + links
+    assert main_text(page).split("\n") == [x.strip() for x in blocks]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (1, "u", "", "x"), (None, None, "<article>a", "x"), (2, "v", "<p>just text</p", "x"), (3, "v", "<<>&", "x")]
     got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()

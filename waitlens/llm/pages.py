@@ -4,8 +4,10 @@ The parser's events are gathered into *lines*, one for each block of text, with
 the number of tags in it.  Running text has many characters per tag; menus and
 link lists have few.  The ratios are smoothed with a Gaussian kernel, so that a
 short paragraph between long ones counts as text, and lines above a threshold
-mark the regions (containers) that hold content.  Of these regions every line
-is kept, whatever its own ratio.  Elements that never hold content, such as
+mark the regions (containers) that hold content.  Lists of links get nothing
+from the text beside them, and neighbouring containers with the same parent are
+one region unless such a list lies between them.  Of the regions with content
+every line is kept, whatever its own ratio.  Elements that never hold content, such as
 menus, forms and comments, are left out by their tag, role or class.
 """
 
@@ -14,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -65,23 +68,39 @@ def _is_beside(tag: str, attrs: list[tuple[str, str | None]], in_main: bool) ->
     )
 
 
+class Region(NamedTuple):
+    number: int
+    in_main: bool
+    parent: int
+
+
+class Line(NamedTuple):
+    text: str
+    tags: int
+    region: Region
+    links: int
+    #: Whether more than half of the text is in links.
+    linked: bool
+
+
 class Lines(HTMLParser):
-    """Collects ``(text, tags, region)`` of each block of text outside elements that never hold content."""
+    """Collects each block of text outside elements that never hold content."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, bool]]] = []
+        self.lines: list[Line] = []
         # Open elements: tag, whether it is beside the content, and whether it lies in an article.
         self.open: list[tuple[str, bool, bool]] = [("", False, False)]
-        self.regions = [(0, False)]
+        self.regions = [Region(0, False, -1)]
         self.parts: list[str] = []
-        self.tags = self.count = 0
+        self.tags = self.count = self.links = self.link_chars = 0
+        self.in_link = False
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags + 1, self.regions[-1]))
-        self.parts, self.tags = [], 0
+            self.lines.append(Line(text, self.tags + 1, self.regions[-1], self.links, 2 * self.link_chars > len(text)))
+        self.parts, self.tags, self.links, self.link_chars = [], 0, 0, 0
 
     def _pop_to(self, at: int) -> None:
         if any(tag in BLOCKS for tag, _, _ in self.open[at:]):
@@ -103,6 +122,8 @@ class Lines(HTMLParser):
         if tag in BLOCKS:
             self._close_implied(tag)
             self.flush()
+        if tag == "a":
+            self.in_link = any(name == "href" for name, _ in attrs)
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
@@ -111,7 +132,7 @@ class Lines(HTMLParser):
         region = self.regions[-1]
         if tag in _MAIN and not in_main or tag in ("div", "section", "td") and not in_main:
             self.count += 1
-            region = (self.count, tag in _MAIN)
+            region = Region(self.count, tag in _MAIN, region.number)
         self.open.append((tag, beside or _is_beside(tag, attrs, in_main), in_main or tag in _MAIN))
         self.regions.append(region)
 
@@ -120,6 +141,8 @@ class Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
+        if tag == "a":
+            self.in_link = False
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
                 self._pop_to(at)
@@ -128,6 +151,9 @@ class Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
             self.parts.append(data)
+            if self.in_link and (size := len(data.strip())):
+                self.links += 1
+                self.link_chars += size
 
 
 def smoothed(ratios: np.ndarray, radius: int = 2) -> np.ndarray:
@@ -136,6 +162,29 @@ def smoothed(ratios: np.ndarray, radius: int = 2) -> np.ndarray:
     return around / np.convolve(np.ones(len(ratios)), kernel)[2 * radius : 2 * radius + len(ratios)]
 
 
+def in_link_lists(lines: list[Line]) -> np.ndarray:
+    """Which lines are links in a row; a single link between two lines of text belongs to the text."""
+    linked = np.array([True, *(x.linked for x in lines), True])
+    several = np.array([x.links > 1 for x in lines])
+    return linked[1:-1] & (linked[:-2] | linked[2:] | several)
+
+
+def joined_regions(lines: list[Line], listed: np.ndarray) -> list[int]:
+    """The region of each line, where neighbouring containers with the same parent are one."""
+    first: dict[int, int] = {}
+
+    def top(number: int) -> int:
+        while first.get(number, number) != number:
+            number = first[number]
+        return number
+
+    for i in range(1, len(lines)):
+        a, b = lines[i - 1].region, lines[i].region
+        if a.parent == b.parent and a != b and not listed[i - 1] and not listed[i]:
+            first[top(b.number)] = top(a.number)
+    return [top(x.region.number) for x in lines]
+
+
 def main_text(html: str) -> str:
     """Lines of the regions with content, joined by line feeds."""
     last = html.rfind("<")
@@ -146,16 +195,18 @@ def main_text(html: str) -> str:
     parser.close()
     parser.flush()
     lines = parser.lines
-    if any(region[1] for _, _, region in lines):
-        lines = [x for x in lines if x[2][1]]
+    if any(x.region.in_main for x in lines):
+        lines = [x for x in lines if x.region.in_main]
     if not lines:
         return ""
-    ratios = np.array([len(text) / tags for text, tags, _ in lines])
+    ratios = np.array([len(x.text) / x.tags for x in lines])
     around = smoothed(ratios)
-    dense = np.minimum(ratios, around)
+    listed = in_link_lists(lines)
+    dense = np.where(listed, np.minimum(ratios, around), around)
     threshold = min(around.mean(), around.std() or np.inf, dense.max())
-    content = {lines[i][2] for i in np.flatnonzero(dense >= threshold)}
-    return "\n".join(text for text, _, region in lines if region in content)
+    regions = joined_regions(lines, listed)
+    content = {regions[i] for i in np.flatnonzero(dense >= threshold)}
+    return "\n".join(x.text for x, region in zip(lines, regions) if region in content)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
