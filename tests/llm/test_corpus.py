@@ -43,10 +43,17 @@ def test_copies_with_few_keys_to_a_bucket(spark):
     assert sorted((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in got) == sorted(
         (d, min(g), len(g), hashlib.sha256(t.encode()).hexdigest()) for t, g in want.items() for d in g
     )
-    assert drop_copies(docs_of(spark, rows)).count() == 43
+    assert drop_copies(docs_of(spark, rows)).count() == 42
     assert copy_groups(docs_of(spark, rows).limit(0)).count() == 0
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a"), (1, "a"), (None, "b"), (None, " b"), (None, "b"), (2, "c"), (3, "c"), (3, "only here"), (None, "c")]
+    kept = drop_copies(docs_of(spark, rows))
+    assert kept.columns == ["doc_id", "text", "body", "key"]
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, " b"), (0, "b"), (1, "a"), (2, "c"), (3, "only here")]
+
+
 def plain_secrets(text):
     found = []
     for m in re.finditer(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text):

@@ -101,13 +101,26 @@ def copy_groups(docs: DataFrame, capacity: int = 1_000_000, max_depth: int = 12)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose text an earlier document has.
+    """``docs`` with one row for each text, that of the smallest ``doc_id``.
 
-    Rows that repeat both ``doc_id`` and text all stay.
+    Of rows that repeat both ``doc_id`` and text, or have no ``doc_id``, any one
+    stays.  Rows that only share a ``doc_id`` are different documents.
     """
     with scratch(docs.sparkSession):
-        dropped = stored(copy_groups(docs).filter(~F.col("kept")).select("doc_id"), "copies", keep=True)
-    return docs.join(dropped, "doc_id", "left_anti")
+        named = copy_groups(docs).groupBy("doc_id", "kept", F.unhex("text_sha256").alias("sha")).count()
+        surplus = stored(named.filter("not kept or count > 1"), "copies", keep=True)
+    sha = F.unhex(F.sha2(one_spaced(F.coalesce(docs["text"], F.lit(""))), 256))
+    same = docs["doc_id"].eqNullSafe(surplus["doc_id"]) & (sha == surplus["sha"])
+    single = docs.join(surplus, same, "left_anti")
+    repeated = surplus.filter("kept")
+    if repeated.isEmpty():
+        return single
+    one = (
+        docs.join(repeated, same, "left_semi")
+        .groupBy(docs["doc_id"], sha.alias("sha"))
+        .agg(F.first(F.struct(*[docs[f"`{c}`"] for c in docs.columns])).alias("row"))
+    )
+    return single.unionByName(one.select("row.*"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
