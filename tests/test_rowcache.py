@@ -28,12 +28,12 @@ def test_samples_objects_and_cache_labels(spark):
     ]
     objects = [{"db_id": 1, "object_id": 100, "owner": "APP", "object_name": "ORDERS",
                 "object_type": "TABLE"}]
-    t = make_tables(spark, ash=ash, db_objects=objects)
+    t = make_tables(spark, ash=ash, db_objects=objects, row_cache_stats=[{"db_id": 1, "cache_no": 2, "type": "PARENT", "parameter": "dc_two"}])
     got = _rows(spark, tables=t)
     assert set(got) == {1, 2}
     assert (got[1]["obj"], got[1]["otype"], got[1]["row_cache"], got[1]["sql_id"]) == (
-        "ORDERS", "TABLE", "3", None)
-    assert (got[2]["obj"], got[2]["otype"], got[2]["row_cache"]) == ("555", None, "5")
+        "ORDERS", "TABLE", "8", None)
+    assert (got[2]["obj"], got[2]["otype"], got[2]["row_cache"], got[2]["lock_request"]) == ("555", None, "dc_two", 5)
     assert (got[1]["sid"], got[1]["bsid"], got[1]["filen"], got[1]["blockn"]) == (10, 7, 4, 9)
 
     # Made-up cache names: number 8 has a parent and two subordinates.
@@ -45,7 +45,7 @@ def test_samples_objects_and_cache_labels(spark):
     named = _rows(spark, tables=t, row_caches=caches)
     assert set(named) == {1, 2}
     assert named[1]["row_cache"] == "dc_users"
-    assert named[2]["row_cache"] == "5"
+    assert named[2]["row_cache"] == "2"
 
     assert set(_rows(spark, tables=t, cache_no=2)) == {2}
     assert set(_rows(spark, tables=t, object_id=100)) == {1}

@@ -62,11 +62,6 @@ def substr(c: "Column | str", length: int) -> Column:
     return F.substring(col(c), 1, length)
 
 
-def fixed_width(c: "Column | str", width: int) -> Column:
-    """Cut or right-pad with spaces to exactly ``width`` characters."""
-    return F.rpad(col(c), width, " ")
-
-
 def label(c: "Column | str", mapping: dict[int, str], default: "str | None" = None) -> Column:
     """Map integer codes to labels through a literal map; unknown codes get ``default``."""
     pairs = []

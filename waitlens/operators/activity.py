@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from waitlens.functions.columns import blank_to_null, ratio_half_up
 from waitlens.functions.times import as_datetime, closed_range, day_of, look_back, trunc_hour, trunc_minute
@@ -53,9 +54,8 @@ def ash_scope(
             where = where & (F.col("sample_day") <= F.to_date(F.lit(str(hi)[:10])))
     cols = columns or ["sample_time", "event", "sql_id"]
     out = t.samples(where, cols)
-    for c in ("event", "sql_id"):
-        if c in cols:
-            out = out.withColumn(c, blank_to_null(c))
+    text = {f.name for f in out.schema.fields if isinstance(f.dataType, StringType)}
+    out = out.withColumns({c: blank_to_null(c) for c in cols if c in text})
     return out.select("db_id", "inst_id", "sample_id", "session_id", *cols)
 
 

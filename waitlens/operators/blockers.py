@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens.functions.times import trunc_hour
+from waitlens.operators.sessions import statement_of_sessions
 from waitlens.plans.session import checkpoint_root
+from waitlens.sources.schemas import SNAP_SCOPE
 from waitlens.sources.tables import Telemetry, as_tables
 
 
@@ -229,3 +231,62 @@ SELECT db_id, snap_id, inst_id, sid,
        state = 2 AS in_cycle
 FROM last
 """
+
+
+def blocker_drilldown(spark: SparkSession, tables: "Telemetry | str") -> DataFrame:
+    """Each captured root blocker with whom it holds up, what it does and what ending it would undo.
+
+    ``waited_s`` sums the seconds that the sessions behind the root have waited.
+    What describes the root itself is NULL if it was not captured.  Sessions in a
+    cycle have no root and don't count.
+    """
+    t = as_tables(spark, tables)
+    root = ["db_id", "snap_id", "root_inst_id", "root_sid"]
+    waiting = t.session_snaps.select(*SNAP_SCOPE, "sid", "seconds_in_wait")
+    held_up = (
+        session_root_blockers(spark, t)
+        .filter(~F.col("in_cycle"))
+        .join(waiting, [*SNAP_SCOPE, "sid"])
+        .groupBy(*root)
+        .agg(
+            F.count(F.lit(1)).alias("blocked_sessions"),
+            F.max("depth").alias("longest_chain"),
+            F.sum("seconds_in_wait").alias("waited_s"),
+        )
+        .withColumnsRenamed({"root_inst_id": "inst_id", "root_sid": "sid"})
+    )
+    own = t.session_snaps.select(
+        *SNAP_SCOPE, "sid", "username", "taddr", "sql_address", "sql_hash_value",
+        F.when(F.col("wait_time") == 0, F.col("event")).otherwise("ON CPU").alias("activity"),
+    )
+    # Roots are few, so they come first and the larger tables meet only them.
+    roots = held_up.join(own, [*SNAP_SCOPE, "sid"], "left")
+    undo = t.transactions.select(*SNAP_SCOPE, F.col("addr").alias("taddr"), "used_ublk", "used_urec")
+    return (
+        roots.join(statement_of_sessions(t), [*SNAP_SCOPE, "sql_address", "sql_hash_value"], "left")
+        .join(undo, [*SNAP_SCOPE, "taddr"], "left")
+        .select(
+            "db_id", "snap_id", F.col("inst_id").alias("root_inst_id"), F.col("sid").alias("root_sid"),
+            "blocked_sessions", "longest_chain", "waited_s", "username", "activity",
+            F.col("sql_text").alias("last_sql"), "used_ublk", "used_urec",
+        )
+    )
+
+
+BLOCKER_DRILLDOWN_SQL = f"""
+WITH r AS ({SESSION_ROOT_BLOCKERS_SQL}),
+b AS (
+  SELECT r.db_id, r.snap_id, root_inst_id, root_sid, count(*) AS blocked_sessions, max(depth) AS longest_chain,
+         sum(s.seconds_in_wait)::BIGINT AS waited_s
+  FROM r JOIN session_snaps s USING (db_id, snap_id, inst_id, sid) WHERE NOT in_cycle GROUP BY ALL),
+q AS (SELECT db_id, snap_id, inst_id, address, hash_value, arg_min(sql_text, child_number) AS sql_text
+      FROM sql_cursors GROUP BY ALL)
+SELECT b.*, s.username, if(s.wait_time = 0, s.event, if(s.sid IS NULL, NULL, 'ON CPU')) AS activity,
+       q.sql_text AS last_sql, t.used_ublk, t.used_urec
+FROM b
+LEFT JOIN session_snaps s ON s.db_id = b.db_id AND s.snap_id = b.snap_id AND s.inst_id = b.root_inst_id AND s.sid = b.root_sid
+LEFT JOIN q ON q.db_id = s.db_id AND q.snap_id = s.snap_id AND q.inst_id = s.inst_id
+  AND q.address = s.sql_address AND q.hash_value = s.sql_hash_value
+LEFT JOIN instance_views t ON t.kind = 'transactions' AND t.db_id = s.db_id AND t.snap_id = s.snap_id
+  AND t.inst_id = s.inst_id AND t.addr = s.taddr
+"""

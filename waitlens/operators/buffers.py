@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from waitlens.functions.codes import BLOCK_CLASSES
 from waitlens.functions.columns import blank_to_null, hex16, label, substr
 from waitlens.functions.times import look_back
+from waitlens.sources.schemas import SNAP_SCOPE
 from waitlens.sources.tables import Telemetry, as_tables
 
+CHAINS = "cache buffers chains"
+# A block address is the file number followed by so many bits of block number.
+BLOCK_BITS = 22
+
 BUFFER_BUSY = "buffer busy waits"
 CBC = "latch: cache buffers chains"
 
@@ -73,16 +78,17 @@ FROM s LEFT JOIN db_objects o ON o.db_id = s.db_id AND o.object_id = s.current_o
 def buffer_busy_summary(
     spark: SparkSession,
     tables: "Telemetry | str",
-    minutes: float = 40320,
+    minutes: float | None = 40320,
     as_of="2024-03-29 00:00:00",
 ) -> DataFrame:
-    """Recent buffer busy waits per object, statement, block class and file."""
+    """Recent buffer busy waits per object, statement, block class and file.
+
+    With ``minutes=None`` every sample of the bundle counts.
+    """
     t = as_tables(spark, tables)
-    where = (
-        (F.col("event") == BUFFER_BUSY)
-        & (F.col("session_state") == "WAITING")
-        & look_back(F.col("sample_time"), as_of, minutes)
-    )
+    where = (F.col("event") == BUFFER_BUSY) & (F.col("session_state") == "WAITING")
+    if minutes is not None:
+        where = where & look_back(F.col("sample_time"), as_of, minutes)
     counts = (
         t.samples(where, ["current_obj_no", "sql_id", "p3", "p1"])
         .groupBy("db_id", "inst_id", "current_obj_no", "sql_id", "p3", "p1")
@@ -235,44 +241,61 @@ WHERE b.tch > 5
 """
 
 
-def latch_holder_blocks(
-    holders: DataFrame,
-    waiters: DataFrame,
-    buffers: DataFrame,
-    objects: DataFrame,
-) -> DataFrame:
-    """Blocks held under cache-buffers-chains latches, from repeated latch polls.
-
-    ``holders`` has one row per poll and holding session (``db_id, inst_id,
-    poll_id, sid, lname, laddr, why``; ``why`` packs the block address:
-    file in the high 10 bits, block in the low 22 bits of a 32-bit word).
-    ``waiters`` has one row per poll and waiting session (``db_id, inst_id,
-    poll_id, sid, event, laddr``).  Holders and waiters of the same poll and
-    latch pair up when the latch and the waiter's event are chains latches;
-    pairs are counted per block and latch, then matched to the buffers
-    (file, block, latch) and their objects.
+def latch_holder_blocks(spark: SparkSession, tables: "Telemetry | str") -> DataFrame:
+    """Blocks held under cache-buffers-chains latches while other sessions waited for the latch.
+
+    Latches are polled again and again.  A holder and a waiter of one latch in
+    the same poll make a pair, and ``cnt`` is the number of pairs for a block.  A
+    block can be cached several times: ``buffers`` counts its copies under the
+    latch and ``tch`` is the touch count of the busiest.  Holders of an unknown
+    block and objects missing from the catalog drop.
     """
-    scope = ["db_id", "inst_id"]
-    h = holders.filter(F.lower("lname").contains("cache buffers chains")).select(
-        *scope, "poll_id", "laddr",
-        F.shiftrightunsigned(F.col("why").cast("long"), 22).bitwiseAND(F.lit(0x3FF)).alias("file_no"),
-        F.col("why").cast("long").bitwiseAND(F.lit(0x3FFFFF)).alias("dbablk"),
+    t = as_tables(spark, tables)
+    latch = [*SNAP_SCOPE, "latch_address"]
+    waiting = (
+        t.latch_waiters.filter(F.col("wait_event").contains(CHAINS))
+        .groupBy(*latch, "poll_id")
+        .agg(F.count(F.lit(1)).alias("waiters"))
     )
-    w = waiters.filter(F.col("event").contains("cache buffers chains")).select(
-        *scope, "poll_id", "laddr"
+    held = (
+        t.latch_holders.filter(F.lower("latch_name").contains(CHAINS) & (F.col("block_address") > 0))
+        .join(waiting, [*latch, "poll_id"])
+        .groupBy(*latch, "block_address")
+        .agg(F.sum("waiters").alias("cnt"))
+        .select(
+            *SNAP_SCOPE, "cnt", F.col("latch_address").alias("hladdr"),
+            F.shiftright("block_address", BLOCK_BITS).alias("file_no"),
+            F.col("block_address").bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).alias("dbablk"),
+        )
     )
-    per_waiter = w.groupBy(*scope, "poll_id", "laddr").agg(F.count(F.lit(1)).alias("n"))
-    pairs = (
-        h.join(per_waiter, scope + ["poll_id", "laddr"])
-        .groupBy(*scope, "file_no", "dbablk", F.col("laddr").alias("hladdr"))
-        .agg(F.sum("n").alias("cnt"))
+    place = [*SNAP_SCOPE, "hladdr", "file_no", "dbablk"]
+    cached = t.buffer_headers.groupBy(*place, "obj").agg(
+        F.max("tch").alias("tch"), F.count(F.lit(1)).alias("buffers")
     )
-    b = buffers.select(*scope, "file_no", "dbablk", "hladdr", "obj", "tch")
-    names = objects.select("db_id", F.col("object_id").alias("obj"), "object_name", "object_type")
+    objects = t.db_objects.select("db_id", F.col("object_id").alias("obj"), "object_name", "object_type")
     return (
-        pairs.join(b, scope + ["file_no", "dbablk", "hladdr"])
-        .join(names, ["db_id", "obj"])
+        held.join(cached, place)
+        .join(objects, ["db_id", "obj"])
         .select(
-            *scope, "cnt", "object_name", "object_type", "file_no", "dbablk", "obj", "tch", "hladdr"
+            *SNAP_SCOPE, "cnt", "object_name", "object_type", "file_no", "dbablk", "obj", "tch", "buffers", "hladdr"
         )
     )
+
+
+LATCH_HOLDER_BLOCKS_SQL = """
+WITH pairs AS (
+  SELECT h.db_id, h.snap_id, h.inst_id, h.latch_address AS hladdr, h.block_address, count(*) AS cnt
+  FROM instance_views h
+  JOIN instance_views w ON w.db_id = h.db_id AND w.snap_id = h.snap_id AND w.inst_id = h.inst_id
+    AND w.poll_id = h.poll_id AND w.latch_address = h.latch_address
+  WHERE h.kind = 'latch_holder_samples' AND h.latch_name ILIKE '%cache buffers chains%'
+    AND w.kind = 'latch_waiter_samples' AND w.wait_event LIKE '%cache buffers chains%'
+  GROUP BY ALL)
+SELECT p.db_id, p.snap_id, p.inst_id, p.cnt, o.object_name, o.object_type, b.file_no, b.dbablk,
+       b.obj, max(b.tch) AS tch, count(*) AS buffers, p.hladdr
+FROM pairs p
+JOIN buffer_headers b ON b.db_id = p.db_id AND b.snap_id = p.snap_id AND b.inst_id = p.inst_id
+  AND b.hladdr = p.hladdr AND b.file_no * 4194304 + b.dbablk = p.block_address
+JOIN db_objects o ON o.db_id = b.db_id AND o.object_id = b.obj
+GROUP BY ALL
+"""

@@ -74,49 +74,41 @@ FROM session_snaps WHERE wait_time = 0 AND event LIKE 'library cache%'
 """
 
 
-def internal_locks(t: Telemetry) -> DataFrame:
-    """Library cache locks and pins as an internal-lock listing.
-
-    One row per lock or pin: the holding session's ``sid``, the lock type
-    (``Library cache lock`` or ``Library cache pin``), the object name as
-    ``lock_id1``, the handle as ``lock_id2`` and the modes by name.
-    """
-    k = _locks(t).alias("k")
-    s = _sessions(t, "sid", F.col("saddr").alias("kgllkuse"))
-    h = t.lib_handles.select(*SNAP_SCOPE, F.col("kglhdadr").alias("kgllkhdl"), "kglnaobj")
+def libcache_pending_locks(
+    spark: SparkSession, tables: "Telemetry | str", pattern: str = LIBCACHE
+) -> DataFrame:
+    """Locks and pins that library cache waiters request in a mode other than the one they hold."""
+    t = as_tables(spark, tables)
+    waiters = _waiters(t, pattern).select(*SNAP_SCOPE, "sid", F.col("saddr").alias("kgllkuse"))
+    pending = t.kgl_locks.filter((F.col("kgllkreq") != 0) & (F.col("kgllkreq") != F.col("kgllkmod")))
+    handles = t.lib_handles.select(*SNAP_SCOPE, F.col("kglhdadr").alias("kgllkhdl"), "kglnaobj")
     return (
-        k.join(s, SNAP_SCOPE + ["kgllkuse"])
-        .join(h, SNAP_SCOPE + ["kgllkhdl"], "left")
+        pending.join(waiters, SNAP_SCOPE + ["kgllkuse"])
+        .join(handles, SNAP_SCOPE + ["kgllkhdl"], "left")
         .select(
             *SNAP_SCOPE,
-            F.col("sid").alias("session_id"),
-            F.concat(F.lit("Library cache "), F.lower("kgllktype")).alias("lock_type"),
-            F.col("kglnaobj").alias("lock_id1"),
-            F.col("kgllkhdl").alias("lock_id2"),
-            label("kgllkmod", LOCK_MODE_NAMES, "Unknown").alias("mode_held"),
-            label("kgllkreq", LOCK_MODE_NAMES, "Unknown").alias("mode_requested"),
+            "sid",
+            F.col("kgllktype").alias("type"),
+            substr("kglnaobj", 23).alias("object_name"),
+            substr(label("kgllkmod", LOCK_MODE_NAMES, "Unknown"), 4).alias("held"),
+            substr(label("kgllkreq", LOCK_MODE_NAMES, "Unknown"), 4).alias("req"),
+            F.col("kgllkhdl").alias("lock_addr"),
         )
     )
 
 
-def libcache_pending_locks(
-    spark: SparkSession, tables: "Telemetry | str", pattern: str = LIBCACHE
-) -> DataFrame:
-    """Internal locks that library cache waiters request in a mode other than the one held."""
-    t = as_tables(spark, tables)
-    waiters = _waiters(t, pattern).select(*SNAP_SCOPE, F.col("sid").alias("session_id"))
-    locks = internal_locks(t).filter(
-        (F.col("mode_requested") != "None") & (F.col("mode_requested") != F.col("mode_held"))
-    )
-    return locks.join(waiters, SNAP_SCOPE + ["session_id"], "left_semi").select(
-        *SNAP_SCOPE,
-        F.col("session_id").alias("sid"),
-        substr("lock_type", 30).alias("type"),
-        substr("lock_id1", 23).alias("object_name"),
-        substr("mode_held", 4).alias("held"),
-        substr("mode_requested", 4).alias("req"),
-        F.col("lock_id2").alias("lock_addr"),
-    )
+_MODE_SQL = "CASE {} WHEN 0 THEN 'None' WHEN 1 THEN 'Null' WHEN 2 THEN 'Shar' WHEN 3 THEN 'Excl' ELSE 'Unkn' END"
+
+LIBCACHE_PENDING_LOCKS_SQL = f"""
+SELECT s.db_id, s.snap_id, s.inst_id, s.sid, k.kgllktype AS type, substr(h.kglnaobj, 1, 23) AS object_name,
+       {_MODE_SQL.format("k.kgllkmod")} AS held, {_MODE_SQL.format("k.kgllkreq")} AS req,
+       k.kgllkhdl AS lock_addr
+FROM session_snaps s
+JOIN kgl_locks k ON k.db_id = s.db_id AND k.snap_id = s.snap_id AND k.inst_id = s.inst_id AND k.kgllkuse = s.saddr
+LEFT JOIN lib_handles h ON h.db_id = k.db_id AND h.snap_id = k.snap_id AND h.inst_id = k.inst_id
+  AND h.kglhdadr = k.kgllkhdl
+WHERE s.wait_time = 0 AND s.event LIKE 'library cache%' AND k.kgllkreq <> 0 AND k.kgllkreq <> k.kgllkmod
+"""
 
 
 def libcache_pending_count(

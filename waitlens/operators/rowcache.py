@@ -12,7 +12,9 @@ with the child latch that guards each cache) and ``latch_children``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens.functions.columns import blank_to_null, ratio_half_up
@@ -30,14 +32,12 @@ def cache_names(row_caches: DataFrame) -> DataFrame:
     wins, then the smallest name, so a sample never repeats once per cache.
     Input columns: ``db_id, cache_no, type, parameter``.
     """
-    w = Window.partitionBy("db_id", "cache_no").orderBy(
-        F.when(F.col("type") == "PARENT", 0).otherwise(1), F.asc("parameter")
-    )
+    best = F.min(F.struct((F.col("type") != "PARENT").alias("child"), "parameter"))
+    named = row_caches.filter(F.col("cache_no").isNotNull() & F.col("parameter").isNotNull())
     return (
-        row_caches.filter(F.col("cache_no").isNotNull() & F.col("parameter").isNotNull())
-        .withColumn("pick", F.row_number().over(w))
-        .filter(F.col("pick") == 1)
-        .select("db_id", "cache_no", F.col("parameter").alias("cache_name"))
+        named.groupBy("db_id", "cache_no")
+        .agg(best.alias("best"))
+        .select("db_id", "cache_no", F.col("best.parameter").alias("cache_name"))
     )
 
 
@@ -55,10 +55,9 @@ def row_cache_lock_samples(
     ``minutes`` with ``as_of`` keeps samples in ``(as_of - minutes, as_of]``;
     without them every sample counts.  ``cache_no`` and ``object_id`` keep
     one cache or one object.  The object is its name when the catalog knows
-    it, else its number.  The cache is its name from ``row_caches`` (such
-    as the optional ``row_cache_stats`` table; see ``cache_names``) when
-    given and known, else the wait's ``p3`` as text,
-    as the database's own drill-down shows it.  Present by ``sample_time``.
+    it, else its number.  The cache is its name in ``row_caches`` (by default the
+    exported ``row_cache_stats``; see ``cache_names``), else its number.
+    ``lock_request`` is the mode in which the session wants the lock.
     """
     t = as_tables(spark, tables)
     where = (F.col("event") == ROW_CACHE_LOCK) & (F.col("session_state") == "WAITING")
@@ -78,12 +77,10 @@ def row_cache_lock_samples(
     objects = t.db_objects.select(
         "db_id", F.col("object_id").alias("current_obj_no"), "object_name", "object_type"
     )
-    out = samples.join(objects, ["db_id", "current_obj_no"], "left")
-    cache = F.col("p3").cast("string")
-    if row_caches is not None:
-        names = cache_names(row_caches).withColumnRenamed("cache_no", "p1")
-        out = out.join(names, ["db_id", "p1"], "left")
-        cache = F.coalesce(F.col("cache_name"), cache)
+    # A cache keeps its name, so names may come from any snapshot.
+    caches = replace(t, snap_range=None).row_cache_stats if row_caches is None else row_caches
+    names = cache_names(caches).withColumnRenamed("cache_no", "p1")
+    out = samples.join(objects, ["db_id", "current_obj_no"], "left").join(names, ["db_id", "p1"], "left")
     return out.select(
         "db_id", "inst_id", "sample_id", "sample_time",
         F.col("session_id").alias("sid"),
@@ -94,19 +91,24 @@ def row_cache_lock_samples(
         F.col("current_block_no").alias("blockn"),
         blank_to_null("sql_id").alias("sql_id"),
         F.col("p1").alias("cache_no"),
-        cache.alias("row_cache"),
+        F.coalesce("cache_name", F.col("p1").cast("string")).alias("row_cache"),
+        F.col("p3").alias("lock_request"),
     )
 
 
 ROW_CACHE_LOCK_SAMPLES_SQL = """
 WITH s AS (SELECT DISTINCT * FROM ash
-           WHERE event = 'row cache lock' AND session_state = 'WAITING')
+           WHERE event = 'row cache lock' AND session_state = 'WAITING'),
+c AS (SELECT db_id, cache_no, arg_min(parameter, (type <> 'PARENT', parameter)) AS cache_name
+      FROM instance_views WHERE kind = 'row_cache' GROUP BY db_id, cache_no)
 SELECT s.db_id, s.inst_id, s.sample_id, s.sample_time, s.session_id AS sid,
        s.blocking_session AS bsid,
        coalesce(o.object_name, CAST(s.current_obj_no AS VARCHAR)) AS obj,
        o.object_type AS otype, s.current_file_no AS filen, s.current_block_no AS blockn,
-       nullif(s.sql_id, '') AS sql_id, s.p1 AS cache_no, CAST(s.p3 AS VARCHAR) AS row_cache
+       nullif(s.sql_id, '') AS sql_id, s.p1 AS cache_no,
+       coalesce(c.cache_name, CAST(s.p1 AS VARCHAR)) AS row_cache, s.p3 AS lock_request
 FROM s LEFT JOIN db_objects o ON o.db_id = s.db_id AND o.object_id = s.current_obj_no
+LEFT JOIN c ON c.db_id = s.db_id AND c.cache_no = s.p1
 """
 
 

@@ -88,12 +88,6 @@ FROM session_snaps WHERE sid IN (10, 20) OR event LIKE 'control file%'
 """
 
 
-def _with_process(t: Telemetry, cond: Column) -> DataFrame:
-    s = t.session_snaps.filter(cond).alias("s")
-    p = t.db_processes.select(*SNAP_SCOPE, F.col("addr").alias("paddr"), "spid").alias("p")
-    return s.join(p, SNAP_SCOPE + ["paddr"])
-
-
 def session_details(
     spark: SparkSession,
     tables: "Telemetry | str",

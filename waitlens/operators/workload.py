@@ -170,6 +170,74 @@ FROM instance_views WHERE kind = 'event_histograms' AND event = 'cursor: pin S w
 """
 
 
+def latency_shift(
+    spark: SparkSession,
+    tables: "Telemetry | str",
+    baseline: tuple[int, int] = (1, 336),
+    problem: tuple[int, int] = (337, 672),
+) -> DataFrame:
+    """How each event's waits spread over latency buckets in two periods of snapshots.
+
+    A period ``(first, last)`` holds what the counters grew by in snapshots after
+    ``first`` and up to ``last``.  A bucket that a snapshot did not store had no
+    waits yet, or lost them in a restart: its counter is 0 there, so that the next
+    stored value has grown from 0 and not from an older one.  Shares divide by all
+    waits of the event on that instance in the period.
+    """
+    t = as_tables(spark, tables)
+    stored = t.event_histograms.filter(F.col("snap_id") <= max(baseline[1], problem[1]))
+    instance = ["db_id", "inst_id"]
+    snaps = stored.select(*instance, "snap_id").distinct()
+    snaps = snaps.withColumn("snap_before", F.lag("snap_id").over(Window.partitionBy(*instance).orderBy("snap_id")))
+    bucket = [*instance, "event", "wait_time_milli"]
+    history = Window.partitionBy(*bucket).orderBy("snap_id")
+    before = F.when(F.lag("snap_id").over(history) == F.col("snap_before"), F.lag("wait_count").over(history))
+    before = F.coalesce(before, F.lit(0))
+    grown = (
+        stored.join(snaps, [*instance, "snap_id"])
+        .withColumn("before", before)
+        .filter(F.col("snap_before").isNotNull())
+        .withColumn("delta", F.col("wait_count") - F.when(F.col("wait_count") >= F.col("before"), F.col("before")).otherwise(0))
+    )
+
+    def waits_in(period: tuple[int, int]) -> Column:
+        within = (F.col("snap_id") > period[0]) & (F.col("snap_id") <= period[1])
+        return F.sum(F.when(within, F.col("delta")).otherwise(0))
+
+    waits = grown.groupBy(*bucket).agg(waits_in(baseline).alias("base_waits"), waits_in(problem).alias("prob_waits"))
+    event = Window.partitionBy(*instance, "event")
+
+    def share(c: str) -> Column:
+        total = F.sum(c).over(event)
+        return F.col(c) / F.when(total > 0, total)
+
+    return waits.withColumns({"base_share": share("base_waits"), "prob_share": share("prob_waits")}).filter(
+        (F.col("base_waits") > 0) | (F.col("prob_waits") > 0)
+    )
+
+
+LATENCY_SHIFT_SQL = """
+WITH h AS (FROM instance_views WHERE kind = 'event_histograms'),
+snaps AS (SELECT DISTINCT db_id, inst_id, snap_id FROM h),
+buckets AS (SELECT DISTINCT db_id, inst_id, event, wait_time_milli FROM h),
+filled AS (
+  SELECT b.*, s.snap_id, coalesce(h.wait_count, 0) AS n
+  FROM buckets b JOIN snaps s USING (db_id, inst_id)
+  LEFT JOIN h ON h.db_id = b.db_id AND h.inst_id = b.inst_id AND h.event = b.event
+    AND h.wait_time_milli = b.wait_time_milli AND h.snap_id = s.snap_id),
+d AS (
+  SELECT *, lag(n) OVER (PARTITION BY db_id, inst_id, event, wait_time_milli ORDER BY snap_id) AS before FROM filled),
+w AS (
+  SELECT db_id, inst_id, event, wait_time_milli,
+         coalesce(sum(if(n < before, n, n - before)) FILTER (snap_id > 1 AND snap_id <= 336), 0)::BIGINT AS base_waits,
+         coalesce(sum(if(n < before, n, n - before)) FILTER (snap_id > 337 AND snap_id <= 672), 0)::BIGINT AS prob_waits
+  FROM d WHERE before IS NOT NULL GROUP BY ALL)
+SELECT *, base_waits / nullif(sum(base_waits) OVER e, 0) AS base_share,
+       prob_waits / nullif(sum(prob_waits) OVER e, 0) AS prob_share
+FROM w WINDOW e AS (PARTITION BY db_id, inst_id, event) QUALIFY base_waits > 0 OR prob_waits > 0
+"""
+
+
 def io_by_file_type(
     spark: SparkSession,
     tables: "Telemetry | str",

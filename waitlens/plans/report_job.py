@@ -18,6 +18,7 @@ import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ SAMPLE_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "cluster_wait_hotspots": cluster.cluster_wait_hotspots,
     "gc_busy_origin": cluster.gc_busy_origin,
     "waits_by_plan_line": cluster.waits_by_plan_line,
-    "buffer_busy_summary": buffers.buffer_busy_summary,
+    "buffer_busy_summary": partial(buffers.buffer_busy_summary, minutes=None),
     "hot_latch_buffers": buffers.hot_latch_buffers,
     "mutex_waits_decoded": mutexes.mutex_waits_decoded,
     "row_cache_lock_samples": rowcache.row_cache_lock_samples,

@@ -1,7 +1,5 @@
 """Loading exports into clean stored tables.
 
-* :func:`load_telemetry` reads any exported table (Parquet, CSV or JSON)
-  with its declared schema.
 * :func:`ingest_ash` stores session samples once per key, partitioned by
   ``db_id`` and ``sample_day``; re-running it, or feeding it extra copies or
   late rows, leaves the same table.
@@ -24,20 +22,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from waitlens.functions.columns import blank_to_null
 from waitlens.functions.times import day_of
 from waitlens.plans.session import fresh_location
-from waitlens.sources.schemas import ALL_SCHEMAS, ASH, ASH_KEY, CLEAN_ASH, SESSION_SNAPS
+from waitlens.sources.schemas import ASH, ASH_KEY, CLEAN_ASH, SESSION_SNAPS
 from waitlens.sources.tables import Telemetry, as_tables
 
 SNAP_KEY = ["db_id", "snap_id", "inst_id", "sid"]
 
 
-def load_telemetry(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read one exported table with its declared schema (no inference)."""
-    reader = spark.read.schema(ALL_SCHEMAS[table])
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("mode", "PERMISSIVE")
-    return reader.format(fmt).load(path)
-
-
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """A stored table, or ``None`` when nothing has been written there yet."""
     try:
@@ -229,7 +219,8 @@ def upsert_by_key(
         cond = F.lit(True)
         for c, values in touched.items():
             cond = cond & F.col(c).isin(values)
-        old = stored.filter(cond).alias("old")
+        # The lists above also admit pairs of values that no row of the delivery has.
+        old = stored.filter(cond).join(rows.select(*partition_by).distinct(), partition_by, "left_semi").alias("old")
         new = rows.select(*key).alias("new")
         same = F.lit(True)
         for k in key:

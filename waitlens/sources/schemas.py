@@ -87,6 +87,13 @@ SYSTEM_EVENTS = _schema(
 
 TRACE_LINES = _schema("db_id inst_id path:s line_no value:s")
 
+EXPORT_LINES = _schema("db_id snap_id inst_id path:s line_no value:s")
+
+# What the lines of an exported wait listing are loaded into.
+LISTED_WAITS = _schema(
+    "db_id snap_id inst_id path:s line_no sid seq_no event:s p1 p1raw:s wait_time seconds_in_wait action:s"
+)
+
 MUTEX_SLEEP_HISTORY = _schema(
     "db_id inst_id mutex_identifier sleep_timestamp:t mutex_type:s gets sleeps "
     "requesting_session blocking_session location:s"
@@ -140,6 +147,21 @@ OPTIONAL_SCHEMAS |= {
     "event_histograms": _schema("db_id snap_id inst_id event:s wait_time_milli wait_count"),
     "io_stats": _schema("db_id snap_id inst_id file_type:s read_bytes write_bytes"),
     "control_files": _schema("db_id status:s name:s block_size file_size_blks"),
+    "export_lines": EXPORT_LINES,
+    "control_sections": _schema("db_id section:s record_size records_total records_used"),
+    "latch_holders": _schema("db_id snap_id inst_id poll_id sid latch_name:s latch_address:s block_address"),
+    "latch_waiters": _schema("db_id snap_id inst_id poll_id sid wait_event:s latch_address:s"),
+    "storage_files": _schema(
+        "db_id group_number file_number block_size blocks bytes type:s redundancy:s striped:s"
+    ),
+    "storage_aliases": _schema("db_id name:s group_number file_number"),
+    "storage_groups": _schema(
+        "db_id group_number group_name:s allocation_unit_size state:s type:s total_mb free_mb"
+    ),
+    "storage_disks": _schema("db_id group_number disk_number failgroup:s path:s"),
+    "storage_extents": _schema(
+        "db_id group_number file_number extent_number copy_number extent_disk au_number"
+    ),
 }
 
 # Optional tables that exports deliver as one kind of row of a shared table:
@@ -155,6 +177,14 @@ VIEW_KINDS: dict[str, tuple[str, str, dict[str, str]]] = {
     "db_parameters": ("database_views", "parameters", {}),
     "view_definitions": ("database_views", "view_definitions", {}),
     "control_files": ("database_views", "control_files", {}),
+    "control_sections": ("database_views", "control_sections", {}),
+    "latch_holders": ("instance_views", "latch_holder_samples", {}),
+    "latch_waiters": ("instance_views", "latch_waiter_samples", {}),
+    "storage_files": ("storage_views", "asm_files", {}),
+    "storage_aliases": ("storage_views", "asm_aliases", {}),
+    "storage_groups": ("storage_views", "asm_groups", {}),
+    "storage_disks": ("storage_views", "asm_disks", {}),
+    "storage_extents": ("storage_views", "asm_extents", {}),
 }
 
 ALL_SCHEMAS: dict[str, StructType] = {**SCHEMAS, **OPTIONAL_SCHEMAS}
@@ -162,8 +192,3 @@ ALL_SCHEMAS: dict[str, StructType] = {**SCHEMAS, **OPTIONAL_SCHEMAS}
 # Columns that identify one row; rows equal in these columns are copies.
 ASH_KEY = ["db_id", "inst_id", "sample_id", "session_id"]
 SNAP_SCOPE = ["db_id", "snap_id", "inst_id"]
-INST_SCOPE = ["db_id", "inst_id"]
-
-
-def string_columns(schema: StructType) -> list[str]:
-    return [f.name for f in schema.fields if isinstance(f.dataType, StringType)]

@@ -29,7 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitlens.functions.times import closed_range
+from waitlens.functions.times import closed_range, day_range
 from waitlens.sources.schemas import ALL_SCHEMAS, ASH_KEY, CLEAN_ASH, VIEW_KINDS
 
 
@@ -60,6 +60,12 @@ class Telemetry:
         if name == "ash" and self.sample_range is not None:
             start, end = self.sample_range
             df = df.filter(closed_range(F.col("sample_time"), start, end))
+            if self.ash_is_clean:
+                first, last = day_range(start, end)
+                if first is not None:
+                    df = df.filter(F.col("sample_day") >= F.lit(first))
+                if last is not None:
+                    df = df.filter(F.col("sample_day") <= F.lit(last))
         if self.snap_range is not None and "snap_id" in schema.fieldNames():
             first, last = self.snap_range
             if first is not None:
