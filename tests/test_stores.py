@@ -12,6 +12,7 @@ from waitlens.operators import cluster as cluster_ops
 from waitlens.operators import mutexes
 from waitlens.plans.report_job import contention_reports
 from waitlens.operators.cluster import gc_waits_by_object
+from waitlens.sources import ingest
 from waitlens.sources.ingest import ingest_ash, upsert_session_snaps, validate_ash
 from waitlens.sources.sinks import read_report, store_report, write_report
 from waitlens.sources.tables import Telemetry
@@ -91,3 +92,27 @@ def test_validation_again_keeps_no_old_failure(spark):
     assert [r.reason for r in validate_ash(spark, bad, valid, failed).collect()] == ["bad_sql_id"]
     good = make_tables(spark, ash=[{**row, "sql_id": "abcdefghijklm"}])
     assert validate_ash(spark, good, valid, failed).isEmpty()
+
+
+def test_merges_leave_other_partitions_alone(spark, tmp_path):
+    def snaps(*keys):
+        return spark.createDataFrame([(d, s, 1, 1) for d, s in keys], "db_id long, snap_id long, inst_id long, v long")
+
+    store, parts = str(tmp_path / "store"), ["db_id", "snap_id"]
+
+    def files():
+        return {"/".join(f.split("/")[-3:]) for f in spark.read.parquet(store).inputFiles()}
+
+    schema = snaps((1, 1)).schema
+    ingest.upsert_by_key(spark, snaps((1, 1), (1, 2), (2, 1), (2, 2)), store, schema, ["db_id", "snap_id", "inst_id"], parts)
+    before = files()
+    # Database 1 with snapshot 2 and database 2 with snapshot 1 are not delivered together.
+    ingest.upsert_by_key(spark, snaps((1, 1), (2, 2)), store, schema, ["db_id", "snap_id", "inst_id"], parts)
+    kept = before & files()
+    assert {f.rsplit("/", 1)[0] for f in kept} == {"db_id=1/snap_id=2", "db_id=2/snap_id=1"}
+    assert spark.read.parquet(store).count() == 4
+    stored = spark.read.schema(schema).parquet(store)
+    known = ingest.touched_partitions(stored, snaps((1, 2)), parts)
+    assert "dynamicpruning" in known._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[:2] for r in known.select(*parts).collect()] == [(1, 2)]
+    assert ingest.touched_partitions(stored, snaps((1, 2)).limit(0), parts).count() == 0

@@ -145,8 +145,11 @@ def top_events(
             F.coalesce("event", F.lit("ON CPU")).alias("event"),
             F.when(F.col("event").isNull(), F.lit("CPU")).otherwise(F.col("wait_class")).alias("wait_class"),
         )
+        # Counting per class first leaves few rows for the greatest text, which needs sorted input.
+        .groupBy("db_id", "inst_id", "event", "wait_class")
+        .agg(F.count(F.lit(1)).alias("samples"))
         .groupBy("db_id", "inst_id", "event")
-        .agg(F.count(F.lit(1)).alias("samples"), F.max("wait_class").alias("wait_class"))
+        .agg(F.sum("samples").alias("samples"), F.max("wait_class").alias("wait_class"))
     )
     inst = Window.partitionBy("db_id", "inst_id")
     ranked = per_event.withColumn("total", F.sum("samples").over(inst)).withColumn(

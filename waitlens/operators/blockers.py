@@ -32,9 +32,10 @@ def follow_blockers(
 ) -> DataFrame:
     """Root blocker of every blocked node, per scope.
 
-    ``edges`` has one row per captured node: ``scope`` columns, the node's
-    own columns and its blocker's columns in the same order (a NULL in any
-    of them means the node is not blocked).
+    ``edges`` has one row per blocked node: ``scope`` columns, the node's
+    own columns and its blocker's columns in the same order.  Nodes that are
+    not blocked, or have a NULL in any of these columns, end a chain just as
+    missing ones do, so they need not be read.
     Returns scope, node columns, ``root_<col>`` columns, ``depth`` and
     ``in_cycle``; roots and depth are NULL for nodes whose chain cycles.
     """
@@ -103,7 +104,7 @@ def follow_blockers(
 def ash_root_blockers(spark: SparkSession, tables: "Telemetry | str") -> DataFrame:
     """Root blocker of every blocked sampled session, within its own sample."""
     t = as_tables(spark, tables)
-    edges = t.samples(None, ["blocking_session"])
+    edges = t.samples(F.col("blocking_session").isNotNull(), ["blocking_session"])
     roots = follow_blockers(
         edges, ["db_id", "inst_id", "sample_id"], ["session_id"], ["blocking_session"]
     )
@@ -191,7 +192,7 @@ def session_root_blockers(spark: SparkSession, tables: "Telemetry | str") -> Dat
     the blocked session's own.  Chains are followed within one snapshot.
     """
     t = as_tables(spark, tables)
-    edges = t.session_snaps.select(
+    edges = t.session_snaps.filter(F.col("blocking_session").isNotNull()).select(
         "db_id", "snap_id", "inst_id", "sid", "blocking_session",
         F.coalesce("blocking_instance", "inst_id").alias("blocking_inst"),
     )
@@ -263,7 +264,7 @@ def blocker_drilldown(spark: SparkSession, tables: "Telemetry | str") -> DataFra
     roots = held_up.join(own, [*SNAP_SCOPE, "sid"], "left")
     undo = t.transactions.select(*SNAP_SCOPE, F.col("addr").alias("taddr"), "used_ublk", "used_urec")
     return (
-        roots.join(statement_of_sessions(t), [*SNAP_SCOPE, "sql_address", "sql_hash_value"], "left")
+        roots.join(statement_of_sessions(t, roots), [*SNAP_SCOPE, "sql_address", "sql_hash_value"], "left")
         .join(undo, [*SNAP_SCOPE, "taddr"], "left")
         .select(
             "db_id", "snap_id", F.col("inst_id").alias("root_inst_id"), F.col("sid").alias("root_sid"),

@@ -351,7 +351,7 @@ def libcache_waiter_sql(
     p = t.db_processes.select(*SNAP_SCOPE, F.col("addr").alias("paddr"), "spid")
     return (
         s.join(p, SNAP_SCOPE + ["paddr"])
-        .join(statement_of_sessions(t), SNAP_SCOPE + ["sql_address", "sql_hash_value"])
+        .join(statement_of_sessions(t, s), SNAP_SCOPE + ["sql_address", "sql_hash_value"])
         .select(
             *SNAP_SCOPE, "spid", "sid", "serial_no", "status",
             ratio_half_up("last_call_et", 3600, 2).alias("hours_since_call"),

@@ -177,9 +177,12 @@ def mutex_waits_decoded(spark: SparkSession, tables: "Telemetry | str") -> DataF
     t = as_tables(spark, tables)
     cols = ["sample_time", "session_serial_no", "sql_id", "event", "p1", "p2", "p3"]
     rows = t.samples((F.col("session_state") == "WAITING") & (F.col("p1text") == "idn"), cols)
+    # Only handles that a wait names are grouped.
     parents = (
         t.lib_handles.filter(F.col("kglhdadr") == F.col("kglhdpar"))
-        .groupBy("db_id", "inst_id", F.col("kglnahsh").alias("p1"))
+        .withColumn("p1", F.col("kglnahsh"))
+        .join(rows.select("db_id", "inst_id", "p1").distinct(), ["db_id", "inst_id", "p1"], "left_semi")
+        .groupBy("db_id", "inst_id", "p1")
         .agg(F.min("kglnaobj").alias("parent_name"))
     )
     bucket = F.col("event").like("library cache:%") & (F.col("p1") <= 131072)

@@ -157,10 +157,19 @@ WHERE s.sid IN (10, 20)
 """
 
 
-def statement_of_sessions(t: Telemetry) -> DataFrame:
-    """Per scope, statement address and hash: first child's text and summed disk reads."""
+def statement_of_sessions(t: Telemetry, sessions: DataFrame | None = None) -> DataFrame:
+    """Per scope, statement address and hash: first child's text and summed disk reads.
+
+    With ``sessions`` only the cursors of their statements are grouped.
+    """
+    cursors = t.sql_cursors
+    if sessions is not None:
+        wanted = sessions.select(
+            *SNAP_SCOPE, F.col("sql_address").alias("address"), F.col("sql_hash_value").alias("hash_value")
+        )
+        cursors = cursors.join(wanted, [*SNAP_SCOPE, "address", "hash_value"], "left_semi")
     return (
-        t.sql_cursors.groupBy(*SNAP_SCOPE, "address", "hash_value")
+        cursors.groupBy(*SNAP_SCOPE, "address", "hash_value")
         .agg(
             F.min_by("sql_text", "child_number").alias("sql_text"),
             F.sum("disk_reads").alias("disk_reads"),

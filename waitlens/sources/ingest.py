@@ -47,10 +47,22 @@ def clean_samples(ash: DataFrame) -> DataFrame:
     )
 
 
-def _touched(batch: DataFrame, cols: list[str]) -> dict[str, list]:
-    """Distinct partition values a batch writes to (bounded by databases x days)."""
-    rows = batch.select(*cols).distinct().collect()
-    return {c: sorted({r[c] for r in rows}) for c in cols}
+def touched_partitions(stored: DataFrame, batch: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The rows of ``stored`` that lie in a partition for which ``batch`` has rows.
+
+    The partitions of the batch are written as a small table, whose known size
+    lets Spark broadcast it and skip all other partitions of the store at run
+    time.  Only the range of the last partition column comes to the driver; it
+    already limits the folders that are listed.
+    """
+    spark = batch.sparkSession
+    keys = batch.select(*partition_by).distinct()
+    path = fresh_location(spark, "touched_partitions")
+    keys.write.parquet(path)
+    keys = spark.read.schema(keys.schema).parquet(path)
+    first, last = keys.agg(F.min(partition_by[-1]), F.max(partition_by[-1])).first()
+    within = F.col(partition_by[-1]).between(F.lit(first), F.lit(last))
+    return stored.filter(within).join(keys.filter(within), partition_by, "left_semi")
 
 
 def write_partitioned(df: DataFrame, partition_by: list[str]):
@@ -82,13 +94,8 @@ def merge_new_rows(
     batch = batch.select(*schema.fieldNames()).distinct()
     stored = read_stored(spark, store, schema)
     if stored is not None:
-        touched = _touched(batch, partition_by)
-        if not any(touched.values()):
-            return
-        cond = F.lit(True)
-        for c, values in touched.items():
-            cond = cond & F.col(c).isin(values)
-        batch = batch.join(stored.filter(cond).select(*key), key, "left_anti")
+        known = touched_partitions(stored, batch, partition_by).select(*key)
+        batch = batch.join(known, key, "left_anti")
     write_partitioned(batch.select(*schema.fieldNames()), partition_by).mode("append").parquet(store)
 
 
@@ -213,14 +220,7 @@ def upsert_by_key(
     rows = rows.dropDuplicates(key).select(*schema.fieldNames())
     stored = read_stored(spark, store, schema)
     if stored is not None:
-        touched = _touched(rows, partition_by)
-        if not any(touched.values()):
-            return
-        cond = F.lit(True)
-        for c, values in touched.items():
-            cond = cond & F.col(c).isin(values)
-        # The lists above also admit pairs of values that no row of the delivery has.
-        old = stored.filter(cond).join(rows.select(*partition_by).distinct(), partition_by, "left_semi").alias("old")
+        old = touched_partitions(stored, rows, partition_by).alias("old")
         new = rows.select(*key).alias("new")
         same = F.lit(True)
         for k in key:

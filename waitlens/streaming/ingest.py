@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -104,6 +105,11 @@ TRACE_WAIT_SCHEMA = StructType(
 )
 
 
+# Trace files are stored in so many groups per database, so that a batch meets only those of its own files.
+PATH_GROUPS = 64
+TRACE_STORE_SCHEMA = StructType(TRACE_WAIT_SCHEMA.fields + [StructField("path_group", LongType())])
+
+
 def start_trace_ingest(
     spark: SparkSession,
     source: str,
@@ -115,10 +121,11 @@ def start_trace_ingest(
 ) -> StreamingQuery:
     """Start parsing newly collected trace lines from ``source`` into a wait table."""
     stream = stream_source(spark, source, TRACE_LINES, max_files_per_trigger)
+    path_group = F.pmod(F.xxhash64("path"), F.lit(PATH_GROUPS))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        waits = parse_wait_lines(batch).select(*TRACE_WAIT_COLUMNS)
-        merge_new_rows(spark, waits, store, TRACE_WAIT_SCHEMA, TRACE_KEY, ["db_id"])
+        waits = parse_wait_lines(batch).select(*TRACE_WAIT_COLUMNS, path_group.alias("path_group"))
+        merge_new_rows(spark, waits, store, TRACE_STORE_SCHEMA, TRACE_KEY, ["db_id", "path_group"])
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if processing_time:
@@ -141,7 +148,7 @@ def trace_ingest_stream(
     checkpoint = checkpoint or fresh_location(spark, "trace_stream_checkpoint")
     run_to_end(start_trace_ingest(spark, t.path("trace_lines"), store, checkpoint,
                             max_files_per_trigger=max_files_per_trigger))
-    return spark.read.schema(TRACE_WAIT_SCHEMA).parquet(store).select(*TRACE_WAIT_COLUMNS)
+    return spark.read.schema(TRACE_STORE_SCHEMA).parquet(store).select(*TRACE_WAIT_COLUMNS)
 
 
 # The stored wait table equals one batch parse of the whole corpus.
