@@ -59,7 +59,11 @@ def test_similar_sets_share_a_part():
                 a = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
                 swapped = int(len(a) * (1 - least) / (1 + least))
                 b = np.unique(np.concatenate([rng.permutation(a)[swapped:], rng.integers(0, 2**63, swapped).astype(np.uint64)]))
-                assert set(part_keys(a, least)) & set(part_keys(b, least))
+                own, other = part_keys(a, least), part_keys(b, least)
+                # In one of the classes both have as many keys in common as either needs.
+                assert any(
+                    len(np.intersect1d(x, y)) >= max(n, m) for x, n in own for y, m in other if len(x) and len(y)
+                )
                 assert similar_sets([a, b], least) == [(0, 1)]
 
 
@@ -68,3 +72,14 @@ def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame([(3, text, 1), (1, text + " x", 1), (2, "other", 1), (4, None, 1)], SCHEMA)
     assert sorted(r.doc_id for r in drop_near_copies(docs).collect()) == [1, 2, 4]
     assert near_copy_groups(docs.limit(0)).count() == 0
+
+
+def test_other_texts_with_the_same_id_stay(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(1, text), (2, text + " x"), (2, "only here"), (None, text + " y"), (None, "nor here"), (1, text), (None, None), (None, "")]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], SCHEMA).repartition(3)
+    kept = drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(str((r.doc_id, r.text)) for r in kept.collect()) == sorted(
+        str(r) for r in [(1, text), (2, "only here"), (None, "nor here"), (None, None), (None, "")]
+    )

@@ -53,3 +53,25 @@ def scratch(spark: SparkSession) -> Iterator[None]:
         for name in paths:
             path = spark._jvm.org.apache.hadoop.fs.Path(name)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def keep_one(docs: DataFrame, sha: Column, judged: DataFrame) -> DataFrame:
+    """``docs`` without the documents that ``judged`` does not keep, and with one row of each that it keeps.
+
+    ``judged`` has ``doc_id``, ``sha`` and ``kept``, one row for each judged
+    document; ``sha`` is the same of ``docs``.  Both together name a document,
+    so another text with the same ``doc_id`` is not touched.
+    """
+    named = judged.groupBy("doc_id", "kept", "sha").count()
+    surplus = stored(named.filter("not kept or count > 1"), "surplus_documents", keep=True)
+    same = docs["doc_id"].eqNullSafe(surplus["doc_id"]) & (sha == surplus["sha"])
+    single = docs.join(surplus, same, "left_anti")
+    repeated = surplus.filter("kept")
+    if repeated.isEmpty():
+        return single
+    one = (
+        docs.join(repeated, same, "left_semi")
+        .groupBy(docs["doc_id"], sha.alias("sha"))
+        .agg(F.first(F.struct(*[docs[f"`{c}`"] for c in docs.columns])).alias("row"))
+    )
+    return single.unionByName(one.select("row.*"))

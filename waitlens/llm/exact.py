@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitlens.llm.corpus import read_table, scratch, stored, texts
+from waitlens.llm.corpus import keep_one, read_table, scratch, stored, texts
 
 #: Everything but a single space that a run of white space can be.
 _WIDE_SPACE = r"[\t-\r][ \t-\r]*| [ \t-\r]+"
@@ -107,20 +107,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     stays.  Rows that only share a ``doc_id`` are different documents.
     """
     with scratch(docs.sparkSession):
-        named = copy_groups(docs).groupBy("doc_id", "kept", F.unhex("text_sha256").alias("sha")).count()
-        surplus = stored(named.filter("not kept or count > 1"), "copies", keep=True)
-    sha = F.unhex(F.sha2(one_spaced(F.coalesce(docs["text"], F.lit(""))), 256))
-    same = docs["doc_id"].eqNullSafe(surplus["doc_id"]) & (sha == surplus["sha"])
-    single = docs.join(surplus, same, "left_anti")
-    repeated = surplus.filter("kept")
-    if repeated.isEmpty():
-        return single
-    one = (
-        docs.join(repeated, same, "left_semi")
-        .groupBy(docs["doc_id"], sha.alias("sha"))
-        .agg(F.first(F.struct(*[docs[f"`{c}`"] for c in docs.columns])).alias("row"))
-    )
-    return single.unionByName(one.select("row.*"))
+        judged = copy_groups(docs).select("doc_id", "kept", F.unhex("text_sha256").alias("sha"))
+        return keep_one(docs, F.unhex(F.sha2(one_spaced(F.coalesce(docs["text"], F.lit(""))), 256)), judged)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
