@@ -4,10 +4,13 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from waitlens.llm import recurrence as r
 from waitlens.llm.passages import without_repeats
-from waitlens.llm.suffixes import without_repeated_strings
+from waitlens.llm.suffixes import Suffixes, without_repeated_strings
 
 SCHEMA = "doc_id long, text string, n_words int"
 
@@ -76,3 +79,22 @@ def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert without_repeats(none).count() == 0
     assert without_repeated_strings(none).count() == 0
+
+
+def test_suffix_keys_spread_over_buckets():
+    rng = np.random.default_rng(4)
+    body = rng.integers(97, 123, 400_000).astype(np.uint8).tobytes()
+    block = r.Block({"block": 0, "doc_ids": [1], "sizes": [len(body)], "body": pa.compress(body, "zstd", asbytes=True)})
+    counts = np.bincount((Suffixes(block, 200).keys >> np.uint64(58)).astype(int), minlength=64)
+    assert counts.max() < 2 * counts.mean()
+
+
+def test_only_buckets_with_keys_are_asked():
+    keys = np.sort(np.random.default_rng(5).integers(0, 2**64, 1000, dtype=np.uint64))
+    for bits in (1, 8, 18):
+        asked = r.questions(3, keys, keys.view(np.int64), bits).to_pylist()
+        assert b"".join(a["keys"] for a in asked) == keys.tobytes() == b"".join(a["tags"] for a in asked)
+        for a in asked:
+            own = np.frombuffer(a["keys"], "<u8")
+            assert len(own) and (own >> np.uint64(64 - bits) == a["bucket"]).all()
+    assert r.questions(3, keys[:0], keys[:0].view(np.int64), 8).num_rows == 0

@@ -13,7 +13,6 @@ pair.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +29,16 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(20_240).integers(1, 2**63, 256).astype(np.uint64)
 
 
-@lru_cache(maxsize=1)
-def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse modulo 2**64."""
     out = []
     for base in (_BASE, pow(_BASE, -1, 2**64)):
         x = np.full(n, base, np.uint64)
-        x[0] = 1
+        x[:1] = 1
         out.append(np.multiply.accumulate(x, out=x))
     return out[0], out[1]
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers_up_to(1 << max(21, n.bit_length()))
-
-
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread all bits of ``x``, which is changed in place."""
     x ^= x >> np.uint64(32)
@@ -166,11 +160,14 @@ def questions(number: int, keys: np.ndarray, tags: np.ndarray, bits: int, short:
 
     ``short`` keys lose all but 32 bits below those that name the bucket.
     """
-    edges = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+    owners = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    edges = np.flatnonzero(np.diff(owners)) + 1
     sent = ((keys << np.uint64(bits)) >> np.uint64(32)).astype("<u4") if short else keys
+    own_tags = np.split(tags, edges) if len(tags) else [tags] * (len(edges) + 1)
+    # Only buckets that get keys are visited, however many there are.
     parts = [
-        (bucket, number, k.tobytes(), t.tobytes())
-        for bucket, (k, t) in enumerate(zip(np.split(sent, edges), np.split(tags, edges) if len(tags) else [tags] * (1 << bits)))
+        (int(owners[at]), number, k.tobytes(), t.tobytes())
+        for at, k, t in zip(np.append(0, edges), np.split(sent, edges), own_tags)
         if len(k)
     ]
     columns = list(zip(*parts)) or [()] * 4

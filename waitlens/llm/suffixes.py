@@ -59,7 +59,8 @@ class Suffixes:
                 new = np.concatenate([[True], (np.diff(at) > 1) | (chosen[at[1:]] != chosen[at[:-1]])])
                 self.first = at[new]
                 self.last = at[np.append(np.flatnonzero(new)[1:] - 1, len(at) - 1)]
-                self.keys = tokens[chosen[self.first].astype(np.int64)]
+                # The least token of a window is small; mixing spreads the keys over all buckets.
+                self.keys = r.mixed(tokens[chosen[self.first].astype(np.int64)])
                 self.tags = self.prefixes.spans(self.first, self.last + length).view(np.int64)
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
