@@ -147,3 +147,30 @@ def test_folding_and_exceptions(spark):
     assert lexicon.score("a grumph fish") == lexicon.score("") < 0.5 < lexicon.score("you GRUМPН")
     kept = drop_toxic(docs_of(spark, [(1, "you grumph"), (2, None), (3, "")]), lexicon)
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3] and kept.columns == ["doc_id", "text", "body", "key"]
+
+
+def test_large_ids_beside_missing_ones_are_kept(spark):
+    ids = [2**60 + 1, 2**60 + 3, None]
+    pieces = pack(docs_of(spark, [(i, "a b") for i in ids]).coalesce(1)).collect()
+    assert sorted(str(p.doc_id) for p in pieces) == sorted(map(str, ids))
+
+
+def greedy_tiles(item, text, least):
+    """Every length in turn, each match compared token by token."""
+    tiles, a_used, b_used = [], set(), set()
+    for size in range(min(len(item), len(text)), least - 1, -1):
+        for a in range(len(item) - size + 1):
+            for b in range(len(text) - size + 1):
+                own, other = set(range(a, a + size)), set(range(b, b + size))
+                if item[a : a + size] == text[b : b + size] and not own & a_used and not other & b_used:
+                    tiles.append((a, b, size))
+                    a_used |= own
+                    b_used |= other
+    return tiles
+
+
+def test_tiles_equal_those_of_every_length_in_turn():
+    rng = random.Random(6)
+    for _ in range(300):
+        item, text = ([rng.randrange(1, 4) for _ in range(rng.randrange(25))] for _ in range(2))
+        assert tile(item, text, 3) == greedy_tiles(item, text, 3)

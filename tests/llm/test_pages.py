@@ -1,5 +1,7 @@
 """Main text of hand-made pages."""
 
+import time
+
 from waitlens.llm.pages import extract_text, main_text
 
 LONG = "Running text that goes on for a while, with commas and all, as articles do. " * 3
@@ -43,3 +45,18 @@ def test_odd_pages(spark):
     got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     assert [r.text for r in got][:4] == ["", "", "a", "just text"]
     assert len(got) == 5
+
+
+def test_names_made_from_headings_do_not_remove_them():
+    page = f"""<article><h2 id="related-work">Related work</h2><section id="social-history"><p>{LONG}</p></section>
+    <h3 id="comments">Comments</h3><p>{LONG}</p><div class="share-buttons">Share {LONG}</div><section id="comments"><p>{LONG}</p></section></article>"""
+    assert main_text(page).split("\n") == ["Related work", LONG.strip(), "Comments", LONG.strip()]
+
+
+def test_end_tags_without_start_cost_little():
+    seconds = []
+    for n in (4_000, 16_000):
+        before = time.process_time()
+        assert main_text("<article>" + "<b>" * n + "text" + "</i>" * n) == "text"
+        seconds.append(time.process_time() - before)
+    assert seconds[1] < 10 * max(seconds[0], 0.01)

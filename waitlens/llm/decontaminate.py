@@ -56,27 +56,36 @@ def tile(item: list[int], text: list[int], least: int) -> list[Tile]:
     """Greedy tiles of two token sequences, as (start in item, start in text, length).
 
     Of equally long matches the first in the item, then in the text, is taken.
+    A match holds shorter ones, so halving finds the longest length that is left.
     """
     in_item, in_text = bytearray(len(item)), bytearray(len(text))
     tiles: list[Tile] = []
     runs = [len(list(run)) for common, run in groupby(text, set(item).__contains__) if common]
-    size = max(least, min(len(item), max(runs, default=0)))
-    while True:
+
+    def matches(size: int) -> Iterator[tuple[int, int]]:
         places = defaultdict(list)
         for value, start in _free_windows(item, in_item, size):
             places[value].append(start)
-        found = []
         for value, at in _free_windows(text, in_text, size) if places else ():
             for start in places.get(value, ()):
                 if item[start : start + size] == text[at : at + size]:
-                    found.append((start, at))
-        for start, at in sorted(found):
-            if not any(in_item[start : start + size]) and not any(in_text[at : at + size]):
-                in_item[start : start + size] = in_text[at : at + size] = b"\1" * size
-                tiles.append((start, at, size))
-        if size == least:
-            return tiles
-        size -= 1
+                    yield start, at
+
+    most = min(len(item), max(runs, default=0))
+    while most >= least:
+        # The longest match has from ``low`` to ``most`` tokens, if there is one.
+        low = least - 1
+        while low < most:
+            middle = (low + most + 1) // 2
+            low, most = (middle, most) if any(True for _ in matches(middle)) else (low, middle - 1)
+        if most < least:
+            break
+        for start, at in sorted(matches(most)):
+            if not any(in_item[start : start + most]) and not any(in_text[at : at + most]):
+                in_item[start : start + most] = in_text[at : at + most] = b"\1" * most
+                tiles.append((start, at, most))
+        most -= 1
+    return tiles
 
 
 class TestItems:

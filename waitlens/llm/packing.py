@@ -22,7 +22,8 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,13 @@ SPLIT = (
 )
 
 
+@lru_cache(maxsize=1)
+def tokenizer(folder: str, name: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
+
+
 @lru_cache(maxsize=2)
 def encoder(folder: str, name: str):
     """``text -> ids`` of the byte-level vocabulary ``name`` in ``folder``.
@@ -45,17 +53,17 @@ def encoder(folder: str, name: str):
     a text that spells out a special token goes to the tokenizer itself.
     """
     import tiktoken
-    from tokenizers import Tokenizer
 
-    slow = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
-    special = [t.content for t in slow.get_added_tokens_decoder().values()]
+    special = [t.content for t in tokenizer(folder, name).get_added_tokens_decoder().values()]
+    # Few texts need the tokenizer itself, so it does not stay in memory for them.
+    tokenizer.cache_clear()
     with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in f)}
     fast = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> list[int]:
         if any(s in text for s in special):
-            return slow.encode(text, add_special_tokens=False).ids
+            return tokenizer(folder, name).encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
 
     return encode
@@ -88,21 +96,29 @@ def token_pieces(
     capacity: int,
     slack: int,
     with_ids: bool,
-    batch_tokens: int = 500_000,
+    batch_tokens: int = 250_000,
 ) -> DataFrame:
     """The pieces of all documents, numbered per worker and class.
 
     A worker hands on its pieces whenever they hold ``batch_tokens`` tokens.
     """
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = _PIECE + (", ids array<int>" if with_ids else "")
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(c, types.get(n, pa.int64())) for n, c in zip(names, columns)], names)
+
+    names = [c.split()[0] for c in schema.split(", ")]
+    types = {"worker": pa.int32(), "per_sequence": pa.int32(), "ids": pa.list_(pa.int32())}
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary)
         worker, numbers = TaskContext.get().partitionId(), {}
-        names = [c.split()[0] for c in _PIECE.split(", ")] + ["ids"] * with_ids
         rows, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(encode(text) + [END_OF_TEXT], dtype="<u4")
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                ids = np.array(encode(text.as_py()) + [END_OF_TEXT], dtype="<u4")
                 start = 0
                 for size in cut(len(ids), capacity, slack):
                     k = capacity // size
@@ -114,26 +130,26 @@ def token_pieces(
                     start += size
                 held += len(ids)
                 if held >= batch_tokens:
-                    yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                    yield table(rows)
                     rows, held = [], 0
-        yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+        yield table(rows)
 
-    schema = _PIECE + (", ids array<int>" if with_ids else "")
-    return texts(docs).withColumn("doc_id", F.col("doc_id").cast("long")).mapInPandas(pieces, schema)
+    return texts(docs).withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(pieces, schema)
 
 
 def _first_fit(capacity: int):
-    def fill(rest: pd.DataFrame) -> pd.DataFrame:
-        rest = rest.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
+    def fill(rest: pa.Table) -> pa.Table:
+        rest = rest.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
         room: list[int] = []
         place = []
-        for size in rest["length"]:
+        for size in rest.column("length").to_pylist():
             at = next((i for i, free in enumerate(room) if free >= size), len(room))
             if at == len(room):
                 room.append(capacity)
             room[at] -= size
             place.append(at)
-        return rest.assign(sequence_id=rest["sequence_id"] + np.array(place, dtype="int64"))
+        at = rest.schema.get_field_index("sequence_id")
+        return rest.set_column(at, "sequence_id", pc.add(rest.column("sequence_id"), pa.array(place, pa.int64())))
 
     return fill
 
@@ -182,7 +198,7 @@ def pack(
     keep = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
     full = numbered.filter("bin < full").select(*keep, (F.col("first") + F.col("bin")).alias("sequence_id"))
     rest = numbered.filter("bin >= full").select(*keep, F.col("sequences").alias("sequence_id"))
-    rest = rest.groupBy("sequence_id").applyInPandas(_first_fit(capacity), full.schema)
+    rest = rest.groupBy("sequence_id").applyInArrow(_first_fit(capacity), full.schema)
     ahead = (
         Window.partitionBy("sequence_id")
         .orderBy("doc_id", "start", "ids_crc32")

@@ -14,6 +14,7 @@ menus, forms and comments, are left out by their tag, role or class.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -48,8 +49,14 @@ NO_CONTENT_NAMES = frozenset(
     "disqus footer login masthead menu modal nav navbar navigation newsletter notice notices popup promo related replies "
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say nothing about what a container holds.
+STRUCTURE_NAMES = frozenset(
+    "area article bar block body bottom box btn button buttons container content entry form group icons inner item items "
+    "left link links list main outer page panel post posts right row section site thread title top wrap wrapper".split()
+)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 _MAIN = frozenset(("article", "main"))
+HEADINGS = frozenset(f"h{i}" for i in range(1, 7))
 
 
 def _is_beside(tag: str, attrs: list[tuple[str, str | None]], in_main: bool) -> bool:
@@ -62,10 +69,14 @@ def _is_beside(tag: str, attrs: list[tuple[str, str | None]], in_main: bool) ->
         return True
     if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", own.get("style", ""), re.I):
         return True
-    names = [_NAME.findall(x) for x in f"{own.get('class', '')} {own.get('id', '')}".split()]
-    return any(
-        x.lower() in NO_CONTENT_NAMES for name in names if name and name[0].lower() not in ("has", "no", "with") for x in name
-    )
+    if tag in HEADINGS:
+        return False  # Their ids are often made from their text.
+    # A whole name counts: "social-share" is beside the article, "social-history" may be a chapter of it.
+    for name in f"{own.get('class', '')} {own.get('id', '')}".split():
+        words = {x.lower() for x in _NAME.findall(name) if not x.isdigit()}
+        if words & NO_CONTENT_NAMES and words <= NO_CONTENT_NAMES | STRUCTURE_NAMES:
+            return True
+    return False
 
 
 class Region(NamedTuple):
@@ -91,6 +102,7 @@ class Lines(HTMLParser):
         self.lines: list[Line] = []
         # Open elements: tag, whether it is beside the content, and whether it lies in an article.
         self.open: list[tuple[str, bool, bool]] = [("", False, False)]
+        self.open_tags: Counter[str] = Counter()
         self.regions = [Region(0, False, -1)]
         self.parts: list[str] = []
         self.tags = self.count = self.links = self.link_chars = 0
@@ -105,6 +117,7 @@ class Lines(HTMLParser):
     def _pop_to(self, at: int) -> None:
         if any(tag in BLOCKS for tag, _, _ in self.open[at:]):
             self.flush()
+        self.open_tags.subtract(tag for tag, _, _ in self.open[at:])
         del self.open[at:], self.regions[at:]
 
     def _close_implied(self, tag: str) -> None:
@@ -134,6 +147,7 @@ class Lines(HTMLParser):
             self.count += 1
             region = Region(self.count, tag in _MAIN, region.number)
         self.open.append((tag, beside or _is_beside(tag, attrs, in_main), in_main or tag in _MAIN))
+        self.open_tags[tag] += 1
         self.regions.append(region)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -143,10 +157,10 @@ class Lines(HTMLParser):
         self.tags += 1
         if tag == "a":
             self.in_link = False
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                self._pop_to(at)
-                return
+        if not self.open_tags[tag]:
+            return
+        at = next(at for at in range(len(self.open) - 1, 0, -1) if self.open[at][0] == tag)
+        self._pop_to(at)
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
