@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitlens.functions.columns import blank_to_null, high32, low32, ratio_half_up
+from waitlens.functions.ranking import most_frequent
 from waitlens.functions.times import clock, trunc_hour
 from waitlens.sources.schemas import SNAP_SCOPE
 from waitlens.sources.tables import Telemetry, as_tables
@@ -349,3 +350,97 @@ SELECT db_id, snap_id, inst_id, sql_id, min(nullif(module, '')) AS module,
        CAST(sum(invalidations) AS BIGINT) AS invalidations
 FROM sql_cursors GROUP BY ALL
 """
+
+
+def cursor_pin_drilldown(spark: SparkSession, tables: "Telemetry | str") -> DataFrame:
+    """Per statement and hour of cursor pin waits: who built the cursor, and what held that session up.
+
+    The blocker is the session most waits name.  ``hard_parses`` and ``sleeps``
+    are the blocker's own in that hour, for whatever statement; the cursor
+    counters are those of the latest snapshot that has the statement.
+    """
+    t = as_tables(spark, tables)
+    scope = ["db_id", "inst_id"]
+    statement = [*scope, "sql_id"]
+    key = [*statement, "hour"]
+    counts = (
+        t.samples(
+            (F.col("event") == PIN_S_WAIT_ON_X) & (F.col("sql_id") != ""),
+            ["sql_id", "sample_time", "session_serial_no", "time_waited", "p2"],
+        )
+        .groupBy(
+            *statement, trunc_hour("sample_time").alias("hour"), "session_id", "session_serial_no",
+            high32("p2").alias("blocker"),
+        )
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("time_waited").alias("waited"))
+    )
+    waits = counts.groupBy(*key).agg(
+        F.sum("n").alias("waits"),
+        F.count_distinct("session_id", "session_serial_no").alias("waiters"),
+        F.sum("waited").alias("waited_us"),
+    )
+    blockers = most_frequent(counts.filter(F.col("blocker") != 0), key, ["blocker"])
+    parses = (
+        t.samples(F.col("in_hard_parse") == "Y", ["sample_time"])
+        .groupBy(*scope, F.col("session_id").alias("blocker"), trunc_hour("sample_time").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("hard_parses"))
+    )
+    per_location = t.mutex_sleep_history.groupBy(
+        *scope, F.col("blocking_session").alias("blocker"), trunc_hour("sleep_timestamp").alias("hour"), "location"
+    ).agg(F.sum("sleeps").alias("n"))
+    sleeps = per_location.groupBy(*scope, "blocker", "hour").agg(
+        F.sum("n").alias("sleeps"), F.min(F.struct(-F.col("n"), "location"))["location"].alias("location")
+    )
+    cursor = ["version_count", "parse_calls", "invalidations"]
+    cursors = (
+        sql_statistics(spark, t)
+        .join(counts.select(*statement), statement, "left_semi")
+        .groupBy(*statement)
+        .agg(F.max(F.struct("snap_id", *cursor)).alias("latest"))
+        .select(*statement, *[F.col(f"latest.{c}") for c in cursor])
+    )
+    return (
+        waits.join(blockers, key, "left")
+        .join(parses, [*scope, "blocker", "hour"], "left")
+        .join(sleeps, [*scope, "blocker", "hour"], "left")
+        .join(cursors, statement, "left")
+        .select(
+            *key, "waits", "waiters", "waited_us", "blocker",
+            F.coalesce("hard_parses", F.lit(0)).alias("hard_parses"),
+            F.coalesce("sleeps", F.lit(0)).alias("sleeps"), "location", *cursor,
+        )
+    )
+
+
+CURSOR_PIN_DRILLDOWN_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM ash),
+w AS (
+  SELECT *, date_trunc('hour', sample_time) AS hour, (p2 >> 32) & 4294967295 AS named FROM s
+  WHERE event = 'cursor: pin S wait on X' AND sql_id <> ''),
+g AS (
+  SELECT db_id, inst_id, sql_id, hour, count(*) AS waits,
+         count(DISTINCT (session_id, session_serial_no)) AS waiters, sum(time_waited)::BIGINT AS waited_us
+  FROM w GROUP BY ALL),
+b AS (
+  SELECT db_id, inst_id, sql_id, hour, named AS blocker FROM w WHERE named <> 0
+  GROUP BY db_id, inst_id, sql_id, hour, named
+  QUALIFY row_number() OVER (PARTITION BY db_id, inst_id, sql_id, hour ORDER BY count(*) DESC, named) = 1),
+h AS (
+  SELECT db_id, inst_id, session_id AS blocker, date_trunc('hour', sample_time) AS hour, count(*) AS hard_parses
+  FROM s WHERE in_hard_parse = 'Y' GROUP BY ALL),
+l AS (
+  SELECT db_id, inst_id, blocking_session AS blocker, date_trunc('hour', sleep_timestamp) AS hour, location,
+         sum(sleeps)::BIGINT AS n
+  FROM mutex_sleep_history GROUP BY ALL),
+m AS (
+  SELECT db_id, inst_id, blocker, hour, location, (sum(n) OVER x)::BIGINT AS sleeps FROM l
+  WINDOW x AS (PARTITION BY db_id, inst_id, blocker, hour)
+  QUALIFY row_number() OVER (PARTITION BY db_id, inst_id, blocker, hour ORDER BY n DESC, location) = 1),
+c AS (
+  SELECT * FROM ({SQL_STATISTICS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY db_id, inst_id, sql_id ORDER BY snap_id DESC) = 1)
+SELECT g.*, blocker, coalesce(hard_parses, 0) AS hard_parses, coalesce(sleeps, 0) AS sleeps, location,
+       version_count, parse_calls, invalidations
+FROM g LEFT JOIN b USING (db_id, inst_id, sql_id, hour) LEFT JOIN h USING (db_id, inst_id, blocker, hour)
+LEFT JOIN m USING (db_id, inst_id, blocker, hour) LEFT JOIN c USING (db_id, inst_id, sql_id)
+"""
