@@ -75,6 +75,13 @@ def test_base_secrets_equal_plain_patterns(spark, tmp_path):
     assert got == sorted((d, hashlib.sha256(",".join(s).encode()).hexdigest(), len(s)) for d, s in want)
 
 
+def test_many_secrets_in_one_text(spark, tmp_path):
+    text = " ".join(f"token=abcdefgh{i} token=short" for i in range(40_000))
+    docs_of(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    row = document_secrets(spark, str(tmp_path)).first()
+    assert row.n_assign == 40_000 and row.spans.split(",") == plain_secrets(text)
+
+
 def test_ledger_scans_each_text_once(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
     first = docs_of(spark, [(1, "token=abcdefgh99"), (2, "token=abcdefgh99"), (3, "none")])

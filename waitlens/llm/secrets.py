@@ -65,19 +65,29 @@ def match_spans(text: Column, rule: Rule) -> Column:
         F.transform(whole, lambda x: F.length(x).cast("long")).alias("size"),
         F.transform(judged, lambda x: F.length(x) >= rule.least).alias("good"),
     )
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPANS).alias("spans"))
-
-    def step(acc: Column, x: Column) -> Column:
-        begin = acc["at"] + x["gap"]
-        end = begin + x["size"]
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct(
-            F.coalesce(end, begin).alias("at"),
-            F.when(x["good"], F.concat(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"),
+    good = F.filter(_with_ends(steps), lambda x: x["good"])
+    spans = F.transform(good, lambda x: F.struct((x["end"] - x["size"]).alias("start"), x["end"].alias("end")))
+    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array()).cast(_SPANS)
+
+
+def _with_ends(steps: Column) -> Column:
+    """``size`` and ``good`` of each step, and where it ends: the sum of all gaps and sizes so far.
+
+    The reach of each sum doubles from pass to pass, so a text with n matches
+    takes n log n steps.
+    """
+
+    def step(end: Column, x: Column) -> Column:
+        return F.struct(end.alias("end"), x["size"].alias("size"), x["good"].alias("good"))
+
+    def double(sums: Column, reach: Column) -> Column:
+        further = F.transform(
+            sums, lambda x, i: step(x["end"] + F.coalesce(F.get(sums, i - reach)["end"], F.lit(0)), x)
         )
+        return F.when(reach < F.size(sums), further).otherwise(sums)
 
-    found = F.aggregate(steps, start, step, lambda acc: acc["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(_SPANS))
+    own = F.transform(steps, lambda x: step(x["gap"] + F.coalesce(x["size"], F.lit(0)), x))
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(31)]), own, double)
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
