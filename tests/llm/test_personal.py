@@ -6,7 +6,7 @@ All addresses and numbers are made up for the test.
 import random
 import re
 
-from waitlens.llm.personal import find_personal_data, passes_luhn, seed_spans
+from waitlens.llm.personal import find_personal_data, other_codes, passes_luhn, seed_spans
 
 
 def plain(text):
@@ -42,3 +42,16 @@ def test_contexts_find_values_without_a_pattern(spark):
     assert [(r.doc_id, tuple(s)) for r in found for s in r.learned] == [(50, ("email", 17, 39))]
     assert sum(len(r.seeds) for r in found) == 21
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_label_teaches_whatever_stands_before_it(spark):
+    rows = [(i, f"word{'abcdefghij'[i]} phone: +49 30 555{i:04d}") for i in range(10)]
+    rows += [(20, "reach us phone: 030 5550 1234, bye"), (21, "phone: " + "1234 5678 " * 5), (22, "built in 2019 2020 2021")]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    learned = {r.doc_id: [tuple(s) for s in r.learned] for r in found if r.learned}
+    assert learned == {20: [("phone", 16, 29)]}
+
+
+def test_digit_groups_in_a_very_long_text():
+    text = "12 " * 200_000 + "34" + "." * 200_000 + "x " + "1-" * 200_000 + "a"
+    assert len(list(other_codes(text, []))) == 1

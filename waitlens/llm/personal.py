@@ -1,7 +1,7 @@
 """Personal data in texts, found by patterns and by the contexts that patterns teach.
 
 Plain patterns find the seeds: e-mail and IP addresses, card and phone numbers.
-The two words before a seed are a *context*.  Contexts and the values that
+A label before a seed (``phone:``), or else the two words before it, are a *context*.  Contexts and the values that
 follow them form a graph, on which scores are passed back and forth: a context
 is as sure of a kind as the values after it are, and a value as sure as the
 contexts before it together.  Values that look like identifiers but fit no
@@ -28,8 +28,11 @@ _IP = re.compile(r"[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-#: A word with a digit or an at sign.
-_CODE = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
+#: Groups of two digits or more with a space between them, or a word with a digit or an at sign.
+_CODE = re.compile(
+    r"(?<!\S)(?:[0-9][0-9/-]+(?: [0-9][0-9/-]+)+(?=[.,;:!?]*+(?!\S))|[^\s0-9@]*+[0-9@]\S*)"
+)
+_WORD = re.compile(r"\S+")
 _EDGE = "\"'()[]{}<>.,;:!?"
 
 Span = tuple[str, int, int]
@@ -70,11 +73,24 @@ def seed_spans(text: str) -> list[Span]:
     return found
 
 
+def _digits(text: str) -> int:
+    return sum(c in "0123456789" for c in text)
+
+
+def _codes(text: str) -> Iterator[re.Match]:
+    """Matches of ``_CODE``; groups with over 19 digits together are a list of numbers, so each is its own."""
+    for m in _CODE.finditer(text):
+        if " " in m[0] and _digits(m[0]) > 19:
+            yield from _WORD.finditer(text, *m.span())
+        else:
+            yield m
+
+
 def other_codes(text: str, seeds: list[Span]) -> Iterator[tuple[int, int]]:
-    """Words of 6 characters or more with an at sign or 4 digits that no seed touches."""
+    """Codes of 6 characters or more with an at sign or 4 digits that no seed touches."""
     taken = sorted((a, b) for _, a, b in seeds)
     i = 0
-    for m in _CODE.finditer(text):
+    for m in _codes(text):
         start = m.start() + len(m[0]) - len(m[0].lstrip(_EDGE))
         end = start + len(m[0].strip(_EDGE))
         while i < len(taken) and taken[i][1] <= start:
@@ -82,13 +98,15 @@ def other_codes(text: str, seeds: list[Span]) -> Iterator[tuple[int, int]]:
         if i < len(taken) and taken[i][0] < end:
             continue
         word = text[start:end]
-        if len(word) >= 6 and ("@" in word or sum(c in "0123456789" for c in word) >= 4):
+        if len(word) >= 6 and ("@" in word or _digits(word) >= 4):
             yield start, end
 
 
 def context(text: str, start: int) -> str:
-    """The two words before ``start``, without case."""
-    return " ".join(text[max(0, start - 80) : start].lower().split()[-2:])
+    """The label that ends before ``start`` or else the two words there, without case; 80 characters at most."""
+    words = text[max(0, start - 80) : start].lower().split()[-2:]
+    labelled = words and len(words[-1]) > 1 and words[-1][-1] in ":="
+    return words[-1] if labelled else " ".join(words)
 
 
 _MENTION = pa.struct(
