@@ -1,12 +1,16 @@
 """Streaming jobs: stop, restart, re-delivery and late rows give the batch result."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
+from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 
+from builders import make_tables
 from compare import assert_same_rows
 from waitlens.sources.ingest import INGEST_ASH_SQL, stored_samples
 from waitlens.streaming import ingest as stream_ingest
@@ -79,6 +83,27 @@ def test_hourly_rollup_survives_restart(spark, sf001):
     assert_same_rows(got, rollups.GC_WAITS_BY_OBJECT_STREAM_SQL, sf001)
 
 
+def _waits_on_two_days(**wait) -> list[dict]:
+    """80 sampled waits, each on an object of its own."""
+    return [
+        dict(db_id=1, inst_id=1, sample_id=i, session_id=7, current_obj_no=i,
+             sample_time=dt.datetime(2024, 3, 1 + i % 2, 10, 5), **wait)
+        for i in range(80)
+    ]
+
+
+def _files_per_partition(store: str) -> list[int]:
+    return sorted(Counter(f.parent for f in Path(store).rglob("*.parquet")).values())
+
+
+def test_buffer_busy_rollup_writes_one_file_per_day(spark):
+    tables = make_tables(spark, ash=_waits_on_two_days(event="buffer busy waits", p3=1))
+    store = tempfile.mkdtemp(prefix="waitlens-store-")
+    got = rollups.buffer_busy_stream(spark, tables, store)
+    assert sorted((r.current_obj_no, r.cnt) for r in got.collect()) == [(i, 1) for i in range(80)]
+    assert _files_per_partition(store) == [1, 1]
+
+
 def test_trace_ingest_restart(spark, sf001):
     src = os.path.join(sf001, "trace_lines.parquet")
     table = pq.read_table(src)

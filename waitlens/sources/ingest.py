@@ -228,9 +228,9 @@ def upsert_by_key(
         kept = old.join(new, same, "left_anti").select(*schema.fieldNames())
         rows = rows.unionByName(kept).checkpoint(eager=True)
     (
-        rows.write.mode("overwrite")
+        write_partitioned(rows, partition_by)
+        .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
         .parquet(store)
     )
 

@@ -75,12 +75,17 @@ def _start_rollup(
     processing_time: str | None,
 ) -> StreamingQuery:
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = finish(batch).withColumn("window_day", day_of("window_start"))
-        rows = rows.persist()
+        # Spark plans a batch with state without adaptive execution, which the merge needs to
+        # group its rows by partition.  So the changed counts are written first, then merged.
+        changed = fresh_location(spark, "changed_counts")
         try:
+            batch.write.parquet(changed)
+            rows = finish(spark.read.schema(batch.schema).parquet(changed))
+            rows = rows.withColumn("window_day", day_of("window_start"))
             upsert_by_key(spark, rows, store, schema, key, ["db_id", "window_day"])
         finally:
-            rows.unpersist()
+            path = spark._jvm.org.apache.hadoop.fs.Path(changed)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
     writer = (
         counts.writeStream.outputMode("update")
