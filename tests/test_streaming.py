@@ -104,6 +104,18 @@ def test_buffer_busy_rollup_writes_one_file_per_day(spark):
     assert _files_per_partition(store) == [1, 1]
 
 
+def test_cluster_wait_rollup_writes_one_file_per_day(spark):
+    objects = [dict(db_id=1, object_id=i, owner="APP", object_name=f"T{i}") for i in range(40)]
+    waits = _waits_on_two_days(event="gc buffer busy acquire", wait_class="Cluster")
+    tables = make_tables(spark, ash=waits, db_objects=objects)
+    store = tempfile.mkdtemp(prefix="waitlens-store-")
+    got = rollups.gc_waits_by_object_stream(spark, tables, store)
+    assert sorted((r.current_obj_no, r.object_name, r.cnt) for r in got.collect()) == [
+        (i, f"T{i}" if i < 40 else None, 1) for i in range(80)
+    ]
+    assert _files_per_partition(store) == [1, 1]
+
+
 def test_trace_ingest_restart(spark, sf001):
     src = os.path.join(sf001, "trace_lines.parquet")
     table = pq.read_table(src)
