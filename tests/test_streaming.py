@@ -116,6 +116,50 @@ def test_cluster_wait_rollup_writes_one_file_per_day(spark):
     assert _files_per_partition(store) == [1, 1]
 
 
+def test_rollup_reads_its_state_only_for_new_samples(spark):
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    objects = [dict(db_id=1, object_id=i % 80, owner="APP", object_name="T") for i in range(160)]
+    waits = _waits_on_two_days(event="gc buffer busy acquire", wait_class="Cluster")
+    later = [w | dict(sample_id=w["sample_id"] + 80) for w in waits[:10]]
+    inbox = tempfile.mkdtemp(prefix="waitlens-inbox-")
+    store = tempfile.mkdtemp(prefix="waitlens-store-")
+    ckpt = tempfile.mkdtemp(prefix="waitlens-ckpt-")
+    catalog = make_tables(spark, db_objects=objects).path("db_objects")
+    tables = Telemetry(spark, paths={"ash": inbox, "db_objects": catalog})
+    for run, rows in enumerate((waits, waits[:20] + later)):
+        make_tables(spark, ash=rows).ash.write.mode("append").parquet(inbox)
+        got = rollups.gc_waits_by_object_stream(spark, tables, store, ckpt)
+        batches = [f for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit()]
+        assert len(batches) == run + 1
+    assert sorted((r.current_obj_no, r.object_name, r.cnt) for r in got.collect()) == [
+        (i, "T", 2 if i < 10 else 1) for i in range(80)
+    ]
+    assert spark.conf.get(setting) == before
+
+
+def test_rollup_databases_share_the_files_of_a_day(spark):
+    waits = _waits_on_two_days(event="buffer busy waits", p3=1)
+    waits += [w | dict(db_id=2) for w in waits]
+    inbox = tempfile.mkdtemp(prefix="waitlens-inbox-")
+    tables = Telemetry(spark, paths={"ash": inbox})
+    rows = make_tables(spark, ash=waits).ash
+    rows.write.mode("append").parquet(inbox)
+    store = tempfile.mkdtemp(prefix="waitlens-store-")
+    got = rollups.buffer_busy_stream(spark, tables, store)
+    assert got.count() == 160
+    assert _files_per_partition(store) == [1, 1]
+
+    # a store that began with a folder for each database and day goes on with them
+    by_database = tempfile.mkdtemp(prefix="waitlens-store-")
+    spark.read.parquet(store).filter("current_obj_no < 70").write.mode("overwrite").partitionBy(
+        "db_id", "window_day"
+    ).parquet(by_database)
+    again = rollups.buffer_busy_stream(spark, tables, by_database)
+    assert sorted(again.collect()) == sorted(got.collect())
+    assert len(_files_per_partition(by_database)) == 4
+
+
 def test_trace_ingest_restart(spark, sf001):
     src = os.path.join(sf001, "trace_lines.parquet")
     table = pq.read_table(src)

@@ -213,11 +213,26 @@ def upsert_by_key(
 ) -> None:
     """Insert new keys and replace stored keys with ``rows`` (NULL keys match NULL).
 
+    Of several rows with one key, one is stored.
+    """
+    upsert_unique_keys(spark, rows.dropDuplicates(key), store, schema, key, partition_by)
+
+
+def upsert_unique_keys(
+    spark: SparkSession,
+    rows: DataFrame,
+    store: str,
+    schema: StructType,
+    key: list[str],
+    partition_by: list[str],
+) -> None:
+    """:func:`upsert_by_key` for rows that hold each key once, such as grouped counts.
+
     Only the partitions ``rows`` touch are rewritten.  The merged rows are
     checkpointed first, so the overwrite never reads the files it replaces;
     applying the same rows again leaves the store unchanged.
     """
-    rows = rows.dropDuplicates(key).select(*schema.fieldNames())
+    rows = rows.select(*schema.fieldNames())
     stored = read_stored(spark, store, schema)
     if stored is not None:
         old = touched_partitions(stored, rows, partition_by).alias("old")

@@ -9,8 +9,9 @@ Each rollup is a Structured Streaming aggregation:
   exports may trail their samples) bounds the state; copies exported twice
   are dropped within it;
 * counts are emitted in update mode, and every micro-batch upserts the
-  changed counts into a stored table partitioned by database and day, so
-  the table always holds the current count per key.  A replayed batch
+  changed counts into a stored table partitioned by day, so the table
+  always holds the current count per key.  A day of one database has few
+  counts, so databases share the files of a day.  A replayed batch
   emits the same counts, so the upsert is idempotent, and the state store
   in the checkpoint folder means a restart never counts a row twice.
 """
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +36,7 @@ from pyspark.sql.types import (
 from waitlens.functions.times import day_of, trunc_hour
 from waitlens.operators.buffers import BUFFER_BUSY, block_type
 from waitlens.plans.session import fresh_location
-from waitlens.sources.ingest import read_stored, upsert_by_key
+from waitlens.sources.ingest import read_stored, upsert_unique_keys
 from waitlens.sources.schemas import ASH, ASH_KEY
 from waitlens.sources.tables import Telemetry, as_tables
 from waitlens.streaming.ingest import run_to_end, stream_source
@@ -45,9 +47,8 @@ DEFAULT_LATENESS = "4 days"
 def hour_event_time(ts: "Column | str") -> Column:
     """Start of the sample's hour as a ``TIMESTAMP``, reading the wall clock as UTC."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.make_timestamp(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0), F.lit("UTC")
-    )
+    days = F.unix_date(c.cast("date")).cast("long")
+    return F.timestamp_seconds(days * 86400 + F.hour(c) * 3600)
 
 
 def hourly_counts(stream: DataFrame, where: Column, keys: list[str], lateness: str) -> DataFrame:
@@ -64,6 +65,19 @@ def hourly_counts(stream: DataFrame, where: Column, keys: list[str], lateness: s
     )
 
 
+def _store_partitions(spark: SparkSession, store: str) -> list[str]:
+    """Partition columns of a rollup store: the day, after the database if the store began so."""
+    try:
+        columns = spark.read.parquet(store).columns
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return ["window_day"]
+    # Spark lists partition columns after those in the files.
+    by_database = ["db_id", "window_day"]
+    return by_database if columns[-2:] == by_database else ["window_day"]
+
+
 def _start_rollup(
     spark: SparkSession,
     counts: DataFrame,
@@ -82,7 +96,9 @@ def _start_rollup(
             batch.write.parquet(changed)
             rows = finish(spark.read.schema(batch.schema).parquet(changed))
             rows = rows.withColumn("window_day", day_of("window_start"))
-            upsert_by_key(spark, rows, store, schema, key, ["db_id", "window_day"])
+            upsert_unique_keys(
+                spark, rows, store, schema, key, _store_partitions(spark, store)
+            )
         finally:
             path = spark._jvm.org.apache.hadoop.fs.Path(changed)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
@@ -96,7 +112,15 @@ def _start_rollup(
         writer = writer.trigger(processingTime=processing_time)
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # A batch without samples would only clear old state, which the next samples do as well,
+    # yet it reads and writes all state.  The query keeps the setting it is started with.
+    no_data = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(no_data)
+    spark.conf.set(no_data, "false")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(no_data, before)
 
 
 def _schema(spec: list[tuple[str, object]]) -> StructType:
@@ -131,7 +155,7 @@ def start_gc_waits_by_object_rollup(
     )
     names = objects.select(
         "db_id", F.col("object_id").alias("current_obj_no"), "owner", "object_name"
-    )
+    ).dropDuplicates(["db_id", "current_obj_no"])
 
     def finish(batch: DataFrame) -> DataFrame:
         return batch.join(names, ["db_id", "current_obj_no"], "left")
